@@ -134,3 +134,62 @@ def report_entitlement(users: DataFrame, realms: DataFrame, role: str = REPORT_R
         .join(defining, "realm", "left_semi")
         .select("realm", "username")
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to
+# check the operators above against a plain relational statement.
+LATEST_ACCOUNTS_SQL = """
+d AS (SELECT *, CAST(exported_at AS DATE) AS export_date FROM exported_users),
+acc AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY realm, username ORDER BY exported_at DESC, id ASC) AS rn
+    FROM d WHERE export_date = (SELECT max(export_date) FROM d))
+  WHERE rn = 1),
+defined AS (SELECT DISTINCT realm, r.name AS role FROM (SELECT realm, unnest(roles.realm) AS r FROM realms) WHERE r.name IS NOT NULL)
+"""
+
+REALM_USERS_SQL = f"""
+WITH {LATEST_ACCOUNTS_SQL}
+SELECT a.realm, a.username, r.enabled AS realm_enabled, a.enabled, a.email,
+       a.firstName AS first_name, a.lastName AS last_name, a.realmRoles AS roles
+FROM acc a LEFT JOIN realms r ON r.realm = a.realm
+"""
+
+ACTIVE_USERS_SQL = f"""
+WITH {LATEST_ACCOUNTS_SQL}
+SELECT a.realm, a.username FROM acc a JOIN realms r ON r.realm = a.realm
+WHERE coalesce(a.enabled, false) AND coalesce(r.enabled, false)
+"""
+
+USER_ROLES_SQL = f"""
+WITH {LATEST_ACCOUNTS_SQL},
+g AS (SELECT DISTINCT realm, username, role FROM (SELECT realm, username, unnest(realmRoles) AS role FROM acc) WHERE role IS NOT NULL)
+SELECT g.realm, g.username, g.role,
+       EXISTS (SELECT 1 FROM defined d WHERE d.realm = g.realm AND d.role = g.role) AS role_defined
+FROM g
+"""
+
+REPORT_ENTITLEMENT_SQL = f"""
+WITH {LATEST_ACCOUNTS_SQL}
+SELECT a.realm, a.username FROM acc a JOIN realms r ON r.realm = a.realm
+WHERE coalesce(a.enabled, false) AND coalesce(r.enabled, false)
+  AND coalesce(list_contains(a.realmRoles, 'prothetic_user'), false)
+  AND EXISTS (SELECT 1 FROM defined d WHERE d.realm = a.realm AND d.role = 'prothetic_user')
+"""
+
+REALM_ROLES_SQL = """
+SELECT DISTINCT realm, r.name AS role, r.description AS description
+FROM (SELECT realm, unnest(roles.realm) AS r FROM realms) WHERE r.name IS NOT NULL
+"""
+
+REALM_CLIENTS_SQL = """
+WITH c AS (SELECT realm, unnest(clients) AS c, generate_subscripts(clients, 1) AS pos FROM realms),
+f AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY realm, c.clientId ORDER BY pos) AS rn FROM c WHERE c.clientId IS NOT NULL) WHERE rn = 1)
+SELECT realm, c.clientId AS client_id, coalesce(c.enabled, false) AS enabled,
+       CASE WHEN coalesce(c.bearerOnly, false) THEN 'bearer_only' WHEN coalesce(c.publicClient, false) THEN 'public'
+            ELSE 'confidential' END AS kind,
+       coalesce(c.directAccessGrantsEnabled, false) AS direct_grants,
+       c.redirectUris AS redirect_uris, c.webOrigins AS web_origins
+FROM f
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygate.operators.identity import is_true
+from tallygate.operators.identity import LATEST_ACCOUNTS_SQL, is_true
 
 REQUEST_COLUMNS = [
     "request_id", "ts", "realm", "username", "client_id", "status", "error_message",
@@ -188,3 +188,86 @@ def request_latency_quantiles(requests: DataFrame, accuracy: int = 10_000) -> Da
         "day", "client_id", "n",
         F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p95"), F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+HAS_TOKEN_SQL = "coalesce(starts_with(auth_header, 'Bearer ') AND length(auth_header) > 7, false)"
+
+TOKEN_GATE_SQL = f"SELECT * EXCLUDE (auth_header) FROM report_requests WHERE {HAS_TOKEN_SQL}"
+
+REQUEST_OUTCOME_SQL = f"""
+SELECT request_id,
+  CASE WHEN NOT {HAS_TOKEN_SQL} THEN 'not_authenticated' WHEN status IS NULL THEN 'failed' ELSE 'completed' END AS outcome,
+  CASE WHEN NOT {HAS_TOKEN_SQL} THEN 'Not authenticated' WHEN status IS NULL THEN coalesce(error_message, 'An error occurred') END AS message,
+  coalesce({HAS_TOKEN_SQL} AND status IS NOT NULL AND status >= 400, false) AS hidden_http_error
+FROM report_requests
+"""
+
+CLIENTS_SQL = """
+cl AS (
+  SELECT realm, c.clientId AS client_id, c.enabled AS enabled, c.bearerOnly AS bearer_only,
+         c.redirectUris AS redirect_uris, c.webOrigins AS web_origins
+  FROM (SELECT * EXCLUDE (rn) FROM (
+          SELECT *, row_number() OVER (PARTITION BY realm, c.clientId ORDER BY pos) AS rn
+          FROM (SELECT realm, unnest(clients) AS c, generate_subscripts(clients, 1) AS pos FROM realms)
+          WHERE c.clientId IS NOT NULL) WHERE rn = 1))
+"""
+
+CLIENT_ALLOWLIST_SQL = f"""
+WITH {CLIENTS_SQL}
+SELECT q.request_id,
+  coalesce(q.redirect_uri IS NOT NULL AND len(list_filter(cl.redirect_uris, lambda p: CASE WHEN suffix(p, '*')
+      THEN starts_with(q.redirect_uri, p[1:length(p) - 1]) ELSE p = q.redirect_uri END)) > 0, false) AS redirect_ok,
+  coalesce(q.origin IS NOT NULL AND list_contains(cl.web_origins, q.origin), false) AS origin_ok
+FROM report_requests q LEFT JOIN cl ON cl.realm = q.realm AND cl.client_id = q.client_id
+"""
+
+REQUEST_AUTHORIZATION_SQL = f"""
+WITH {LATEST_ACCOUNTS_SQL}, {CLIENTS_SQL},
+ent AS (SELECT a.realm, a.username FROM acc a JOIN realms r ON r.realm = a.realm
+        WHERE coalesce(a.enabled, false) AND coalesce(r.enabled, false)
+          AND coalesce(list_contains(a.realmRoles, 'prothetic_user'), false)
+          AND EXISTS (SELECT 1 FROM defined d WHERE d.realm = a.realm AND d.role = 'prothetic_user'))
+SELECT q.request_id, q.realm, q.username, q.client_id,
+  CASE WHEN NOT {HAS_TOKEN_SQL.replace("auth_header", "q.auth_header")} THEN 'no_token'
+       WHEN r.realm IS NULL OR NOT coalesce(r.enabled, false) THEN 'realm_inactive'
+       WHEN cl.client_id IS NULL OR NOT coalesce(cl.enabled, false) OR coalesce(cl.bearer_only, false) THEN 'client_rejected'
+       WHEN a.username IS NULL THEN 'unknown_user'
+       WHEN NOT coalesce(a.enabled, false) THEN 'user_disabled'
+       WHEN ent.username IS NULL THEN 'missing_role'
+       ELSE 'allow' END AS decision
+FROM report_requests q
+LEFT JOIN realms r ON r.realm = q.realm
+LEFT JOIN cl ON cl.realm = q.realm AND cl.client_id = q.client_id
+LEFT JOIN acc a ON a.realm = q.realm AND a.username = q.username
+LEFT JOIN ent ON ent.realm = q.realm AND ent.username = q.username
+"""
+
+REQUEST_ERROR_RATES_SQL = f"""
+WITH o AS ({REQUEST_OUTCOME_SQL}),
+q AS (SELECT * FROM report_requests JOIN o USING (request_id))
+SELECT CAST(ts AS DATE) AS day, realm, client_id, count(*) AS n_requests,
+  count(*) FILTER (WHERE outcome = 'not_authenticated') AS n_not_authenticated,
+  count(*) FILTER (WHERE outcome = 'failed') AS n_failed,
+  count(*) FILTER (WHERE outcome = 'completed') AS n_completed,
+  count(*) FILTER (WHERE hidden_http_error) AS n_hidden_errors,
+  (count(*) FILTER (WHERE outcome = 'failed') + count(*) FILTER (WHERE hidden_http_error)) / count(*) AS failure_rate
+FROM q GROUP BY ALL
+"""
+
+TOKEN_REUSE_SQL = f"""
+WITH t AS (SELECT request_id, realm, username, substr(auth_header, 8) AS token FROM report_requests WHERE {HAS_TOKEN_SQL}),
+g AS (SELECT token, min(request_id) AS token_group, count(DISTINCT (realm, username)) AS n_accounts FROM t GROUP BY token)
+SELECT g.token_group, t.realm, t.username, g.n_accounts, count(*) AS n_requests
+FROM t JOIN g USING (token) WHERE g.n_accounts >= 2 GROUP BY ALL
+"""
+
+FAILED_AUTH_BURSTS_SQL = f"""
+WITH a AS ({REQUEST_AUTHORIZATION_SQL}),
+d AS (SELECT q.remote_addr, q.ts FROM report_requests q JOIN a USING (request_id) WHERE a.decision <> 'allow'),
+c AS (SELECT d1.remote_addr, d1.ts,
+        (SELECT count(*) FROM d d2 WHERE d2.remote_addr = d1.remote_addr AND d2.ts >= d1.ts AND d2.ts < d1.ts + INTERVAL 10 MINUTE) AS c
+      FROM d d1)
+SELECT remote_addr, max(c) AS max_in_window, arg_min(ts, (-c, ts)) AS window_start, count(*) AS n_denied
+FROM c GROUP BY remote_addr HAVING max(c) >= 20
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.sessions import with_session_start
 from tallygate.functions.text import decimal_total
+from tallygate.operators.identity import LATEST_ACCOUNTS_SQL
 
 # Event types the product emits, as normalised (trimmed, lower-cased) names.
 EVENT_TYPES = ["report_view", "report_download", "filter_change", "export_csv", "login", "api_call", "error"]
@@ -329,3 +330,136 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "i
         t = left[k].eqNullSafe(r[f"__r_{k}"])
         cond = t if cond is None else cond & t
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+DEDUP_SQL = """
+dedup AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn,
+           CAST(count(*) OVER (PARTITION BY event_id) AS INTEGER) AS n_deliveries
+    FROM usage_events) WHERE rn = 1)
+"""
+
+KEPT_SQL = f"""
+{DEDUP_SQL},
+kept AS (
+  SELECT * EXCLUDE (event_type), lower(trim(event_type)) AS event_type, CAST(ts AS DATE) AS day FROM dedup
+  WHERE ts IS NOT NULL AND ts >= TIMESTAMP '2024-01-01' AND ts < TIMESTAMP '2024-04-01' AND username IS NOT NULL
+    AND lower(trim(event_type)) IN ('report_view', 'report_download', 'filter_change', 'export_csv', 'login', 'api_call', 'error'))
+"""
+
+USAGE_DEDUP_SQL = f"WITH {DEDUP_SQL} SELECT * FROM dedup"
+
+USAGE_ROLLUP_SQL = f"""
+WITH {KEPT_SQL}
+SELECT CASE grouping(month, realm, event_type) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS level,
+       realm, event_type, month, count(*) AS n_events,
+       CAST(sum(CAST(value AS DECIMAL(18, 2))) AS DOUBLE) AS total_value
+FROM (SELECT *, CAST(date_trunc('month', ts) AS DATE) AS month FROM kept)
+GROUP BY ROLLUP (month, realm, event_type)
+"""
+
+USER_SESSIONS_SQL = f"""
+WITH {KEPT_SQL},
+o AS (SELECT *, lag(ts) OVER (PARTITION BY realm, username ORDER BY ts, event_id) AS prev FROM kept),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY realm, username ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT realm, username, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_events,
+       count(DISTINCT event_type) AS n_types, CAST(sum(CAST(value AS DECIMAL(18, 2))) AS DOUBLE) AS total_value
+FROM s GROUP BY realm, username, sid
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+WITH {KEPT_SQL},
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) t(d)),
+realms_ AS (SELECT DISTINCT realm FROM kept),
+act AS (SELECT DISTINCT realm, username, day FROM kept)
+SELECT r.realm, d.day,
+  (SELECT count(DISTINCT username) FROM act a WHERE a.realm IS NOT DISTINCT FROM r.realm AND a.day = d.day) AS dau,
+  (SELECT count(DISTINCT username) FROM act a WHERE a.realm IS NOT DISTINCT FROM r.realm AND a.day BETWEEN d.day - 6 AND d.day) AS wau,
+  (SELECT count(DISTINCT username) FROM act a WHERE a.realm IS NOT DISTINCT FROM r.realm AND a.day BETWEEN d.day - 29 AND d.day) AS mau
+FROM realms_ r, days d
+"""
+
+TOP_USERS_MONTHLY_SQL = f"""
+WITH {KEPT_SQL},
+per AS (SELECT realm, CAST(date_trunc('month', ts) AS DATE) AS month, username,
+               CAST(sum(CAST(coalesce(value, 0) AS DECIMAL(18, 2))) AS DOUBLE) AS total_value, count(*) AS n_events
+        FROM kept GROUP BY ALL)
+SELECT * FROM (
+  SELECT realm, month, CAST(row_number() OVER (PARTITION BY realm, month ORDER BY total_value DESC, n_events DESC, username) AS INTEGER) AS rank,
+         username, total_value, n_events FROM per) WHERE rank <= 10
+"""
+
+RETENTION_COHORTS_SQL = f"""
+WITH {KEPT_SQL},
+w AS (SELECT DISTINCT realm, username, CAST(date_trunc('week', ts) AS DATE) AS week FROM kept),
+c AS (SELECT realm, username, min(week) AS cohort_week FROM w GROUP BY ALL),
+sz AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY ALL)
+SELECT c.cohort_week, CAST(datediff('day', c.cohort_week, w.week) / 7 AS INTEGER) AS week_offset,
+       any_value(sz.cohort_size) AS cohort_size, count(*) AS n_active, count(*) / any_value(sz.cohort_size) AS retention
+FROM w JOIN c ON w.realm IS NOT DISTINCT FROM c.realm AND w.username = c.username JOIN sz USING (cohort_week)
+GROUP BY 1, 2
+"""
+
+USAGE_MOVING_AVERAGE_SQL = f"""
+WITH {KEPT_SQL},
+cnt AS (SELECT realm, username, day, count(*) AS n FROM kept GROUP BY ALL),
+span AS (SELECT realm, username, min(day) AS d0, max(day) AS d1 FROM cnt GROUP BY ALL),
+grid AS (SELECT realm, username, CAST(unnest(range(d0, d1 + 1, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+f AS (SELECT g.realm, g.username, g.day, coalesce(c.n, 0) AS n_events FROM grid g
+      LEFT JOIN cnt c ON g.realm IS NOT DISTINCT FROM c.realm AND g.username = c.username AND g.day = c.day)
+SELECT realm, username, day, n_events,
+       sum(n_events) OVER (PARTITION BY realm, username ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) / 7.0 AS avg_7d
+FROM f
+"""
+
+USER_ACTIVITY_PROFILE_SQL = f"""
+WITH {KEPT_SQL},
+t AS (SELECT realm, username, event_type, count(*) AS n FROM kept GROUP BY ALL),
+top AS (SELECT realm, username, arg_min(event_type, (-n, event_type)) AS top_event_type FROM t GROUP BY ALL)
+SELECT k.realm, k.username, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_events,
+       count(DISTINCT day) AS active_days, any_value(top.top_event_type) AS top_event_type,
+       CAST(sum(CAST(value AS DECIMAL(18, 2))) AS DOUBLE) AS total_value
+FROM kept k JOIN top ON k.realm IS NOT DISTINCT FROM top.realm AND k.username = top.username
+GROUP BY k.realm, k.username
+"""
+
+REALM_USAGE_SUMMARY_SQL = f"""
+WITH {KEPT_SQL}
+SELECT day, realm, count(*) AS n_events, count(DISTINCT username) AS n_accounts,
+       CAST(sum(CAST(value AS DECIMAL(18, 2))) AS DOUBLE) AS total_value
+FROM kept GROUP BY ALL
+"""
+
+LATE_EVENT_REPORT_SQL = f"""
+WITH {DEDUP_SQL},
+e AS (SELECT *, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS lateness FROM dedup
+      WHERE ts >= TIMESTAMP '2024-01-01' AND ts < TIMESTAMP '2024-04-01')
+SELECT CAST(ts AS DATE) AS day, count(*) AS n_events, count(*) FILTER (WHERE lateness > 3600) AS n_late,
+       max(lateness) AS max_lateness_s, count(*) FILTER (WHERE lateness > 3600) / count(*) AS late_share
+FROM e GROUP BY ALL
+"""
+
+DUPLICATE_EVENT_REPORT_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn,
+                  min(received_at) OVER (PARTITION BY event_id) AS first_at FROM usage_events)
+SELECT CAST(received_at AS DATE) AS day, count(*) AS n_rows, count(*) FILTER (WHERE rn > 1) AS n_repeats,
+       count(*) FILTER (WHERE rn > 1 AND received_at = first_at) AS n_exact_repeats
+FROM r GROUP BY ALL
+"""
+
+USAGE_REPORT_SQL = f"""
+WITH {DEDUP_SQL},
+{LATEST_ACCOUNTS_SQL},
+ent AS (SELECT a.realm, a.username FROM acc a JOIN realms r ON r.realm = a.realm
+        WHERE coalesce(a.enabled, false) AND coalesce(r.enabled, false)
+          AND coalesce(list_contains(a.realmRoles, 'prothetic_user'), false)
+          AND EXISTS (SELECT 1 FROM defined d WHERE d.realm = a.realm AND d.role = 'prothetic_user'))
+SELECT realm, username, CAST(date_trunc('day', ts) AS DATE) AS period_start, event_type, count(*) AS n_events,
+       CAST(sum(CAST(value AS DECIMAL(18, 2))) AS DOUBLE) AS total_value, min(ts) AS first_ts, max(ts) AS last_ts
+FROM dedup e
+WHERE ts IS NOT NULL AND EXISTS (SELECT 1 FROM ent WHERE ent.realm = e.realm AND ent.username = e.username)
+GROUP BY ALL
+"""

@@ -134,3 +134,59 @@ def approx_distinct_visitors(access_log: DataFrame, lg_k: int = 14) -> DataFrame
         F.count(F.lit(1)).alias("n_hits"),
         F.hll_sketch_estimate(F.hll_sketch_agg("remote_addr", lg_k)).alias("approx_addresses"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+CORS_CHECK_SQL = """
+WITH h AS (
+  SELECT request_id, method,
+    list_sort(list_distinct(list_filter(
+      list_transform(string_split(coalesce(request_headers, ''), ','), lambda x: lower(trim(x))),
+      lambda x: x <> '' AND NOT list_contains(['dnt', 'user-agent', 'x-requested-with', 'if-modified-since',
+                                               'cache-control', 'content-type', 'range', 'authorization'], x)))) AS u
+  FROM access_log)
+SELECT request_id, method IN ('GET', 'POST', 'OPTIONS') AND len(u) = 0 AS cors_ok, u AS unlisted_headers FROM h
+"""
+
+ROUTE_RESOLUTION_SQL = """
+WITH p AS (SELECT request_id, split_part(uri, '?', 1) AS path FROM access_log),
+q AS (SELECT *, CASE WHEN suffix(path, '/') THEN path ELSE path || '/' END AS d FROM p),
+r AS (SELECT q.*,
+        EXISTS (SELECT 1 FROM site_files s WHERE s.path = q.path) AS is_file,
+        EXISTS (SELECT 1 FROM site_files s WHERE starts_with(s.path, q.d)) AS is_dir,
+        EXISTS (SELECT 1 FROM site_files s WHERE s.path = q.d || 'index.html') AS has_html,
+        EXISTS (SELECT 1 FROM site_files s WHERE s.path = q.d || 'index.htm') AS has_htm
+      FROM q)
+SELECT request_id, path,
+  CASE WHEN is_file THEN 'file' WHEN path = '/50x.html' THEN 'missing'
+       WHEN is_dir AND (has_html OR has_htm) THEN 'index' WHEN is_dir THEN 'no_index' ELSE 'fallback' END AS resolution,
+  CASE WHEN is_file THEN path WHEN path = '/50x.html' THEN NULL
+       WHEN is_dir AND has_html THEN d || 'index.html' WHEN is_dir AND has_htm THEN d || 'index.htm'
+       WHEN is_dir THEN NULL ELSE '/index.html' END AS served_path
+FROM r
+"""
+
+BROKEN_LINKS_SQL = f"""
+WITH rr AS ({ROUTE_RESOLUTION_SQL}),
+h AS (SELECT a.*, rr.path FROM access_log a JOIN rr USING (request_id)
+      WHERE rr.resolution = 'fallback' AND contains(regexp_extract(rr.path, '[^/]*$'), '.')),
+per AS (SELECT path, count(*) AS hits, count(DISTINCT remote_addr) AS n_addresses, min(ts) AS first_ts, max(ts) AS last_ts
+        FROM h GROUP BY path)
+SELECT *, CAST(row_number() OVER (ORDER BY hits DESC, path) AS INTEGER) AS rank FROM per
+"""
+
+TOP_URIS_SQL = """
+WITH per AS (SELECT CAST(ts AS DATE) AS day, split_part(uri, '?', 1) AS path, count(*) AS hits FROM access_log GROUP BY ALL)
+SELECT * FROM (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY hits DESC, path) AS INTEGER) AS rank, path, hits FROM per)
+WHERE rank <= 10
+"""
+
+VISITOR_SESSIONS_SQL = """
+WITH o AS (SELECT *, split_part(uri, '?', 1) AS path,
+             lag(ts) OVER (PARTITION BY remote_addr, user_agent ORDER BY ts, request_id) AS prev FROM access_log),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+        OVER (PARTITION BY remote_addr, user_agent ORDER BY ts, request_id ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT remote_addr, user_agent, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_hits,
+       count(DISTINCT path) AS n_paths
+FROM s GROUP BY remote_addr, user_agent, sid
+"""
