@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.functions.text import decimal_total, email_norm, field_norm
+from tallygate.session import checkpoint_root
 from tallygate.operators.identity import (
     DIRECTORY_REALM,
     REPORT_ROLE,
@@ -143,6 +144,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     checkpointed to the session's checkpoint folder so lineage stays short.
     The driver only learns whether a round changed anything.
     """
+    checkpoint_root(edges.sparkSession)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint()
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")

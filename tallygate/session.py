@@ -7,6 +7,7 @@ the caller passes an explicit output path.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,12 +37,17 @@ def build_session(master: str | None = None, app_name: str = "tallygate", conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
-    Raises when none is configured: jobs must not fall back to a
-    machine-local folder, which executors on other hosts cannot see.
+    On a cluster with none configured this raises: jobs must not fall back
+    to a machine-local folder, which executors on other hosts cannot see.
+    A local-mode session runs every task on this machine, so there a new
+    temporary folder is taken and recorded as the session's setting.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="tallygate-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit output path")
     if spark.sparkContext.getCheckpointDir() is None:
