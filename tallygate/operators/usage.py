@@ -31,13 +31,20 @@ ACCOUNT = ["realm", "username"]
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def usage_dedup(events: DataFrame) -> DataFrame:
-    """One row per event_id: its first delivery (least received_at) and the delivery count."""
+def usage_dedup(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per event_id: its first delivery (least received_at) and the delivery count.
+
+    ``columns`` limits the carried columns to what the caller needs: the
+    first delivery is picked as one struct, which the optimizer cannot
+    prune, so naming the columns keeps wide ones such as ``props`` out of
+    the scan and the shuffle.
+    """
+    carried = [c for c in (columns or EVENT_COLUMNS) if c != "event_id"]
     first = events.groupBy("event_id").agg(
-        F.min_by(F.struct(*[c for c in EVENT_COLUMNS if c != "event_id"]), "received_at").alias("e"),
+        F.min_by(F.struct(*carried), "received_at").alias("e"),
         F.count(F.lit(1)).cast("int").alias("n_deliveries"),
     )
-    return first.select("event_id", *[F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_id"], "n_deliveries")
+    return first.select("event_id", *[F.col(f"e.{c}").alias(c) for c in carried], "n_deliveries")
 
 
 def with_ingest_checks(dedup: DataFrame, span_start=SPAN_START, span_end=SPAN_END) -> DataFrame:
@@ -463,3 +470,28 @@ FROM dedup e
 WHERE ts IS NOT NULL AND EXISTS (SELECT 1 FROM ent WHERE ent.realm = e.realm AND ent.username = e.username)
 GROUP BY ALL
 """
+
+
+def merge_totals(old: DataFrame | None, add: DataFrame, key: list[str]) -> DataFrame:
+    """Add (n_events, DECIMAL total, first_ts, last_ts) of ``add`` into ``old`` by ``key``.
+
+    Keys compare NULL-safe, so NULL groups merge like any other.  A total
+    stays NULL only while every value behind it is NULL.
+    """
+    if old is None:
+        return add
+    cond = [F.col(f"o.{k}").eqNullSafe(F.col(f"a.{k}")) for k in key]
+    j = old.alias("o").join(add.alias("a"), cond, "full")
+    total = F.when(F.col("o.total").isNull(), F.col("a.total")).when(F.col("a.total").isNull(), F.col("o.total")).otherwise(
+        F.col("o.total") + F.col("a.total")
+    )
+    present = F.col(f"o.{key[0]}").isNotNull() | F.col("o.n_events").isNotNull()
+    keys = [F.when(present, F.col(f"o.{k}")).otherwise(F.col(f"a.{k}")).alias(k) for k in key]
+    cols = [
+        (F.coalesce("o.n_events", F.lit(0)) + F.coalesce("a.n_events", F.lit(0))).alias("n_events"),
+        total.cast("decimal(28,2)").alias("total"),
+    ]
+    for c, pick in (("first_ts", F.least), ("last_ts", F.greatest)):
+        if c in add.columns:
+            cols.append(pick(f"o.{c}", f"a.{c}").alias(c))
+    return j.select(*keys, *cols)

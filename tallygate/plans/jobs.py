@@ -428,17 +428,7 @@ def merge_report_batch(report: DataFrame | None, fresh: DataFrame, entitled: Dat
         return add
     touched = add.select("period_start").distinct()
     old = report.join(F.broadcast(touched), "period_start", "left_semi")
-    j = old.alias("o").join(add.alias("a"), REPORT_KEY, "full")
-    total = F.when(F.col("o.total").isNull(), F.col("a.total")).when(F.col("a.total").isNull(), F.col("o.total")).otherwise(
-        F.col("o.total") + F.col("a.total")
-    )
-    return j.select(
-        *REPORT_KEY,
-        (F.coalesce("o.n_events", F.lit(0)) + F.coalesce("a.n_events", F.lit(0))).alias("n_events"),
-        total.cast("decimal(28,2)").alias("total"),
-        F.least("o.first_ts", "a.first_ts").alias("first_ts"),
-        F.greatest("o.last_ts", "a.last_ts").alias("last_ts"),
-    )
+    return usage.merge_totals(old, add, REPORT_KEY)
 
 
 def update_usage_report(events: DataFrame, entitled: DataFrame, out: str, grain: str = "week") -> DataFrame:

@@ -159,7 +159,8 @@ def kept_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def usage_report(spark: SparkSession, base: str, grain: str = "day", start=None, end=None) -> DataFrame:
-    return usage.usage_report(usage_dedup(spark, base), report_entitlement(spark, base), grain, start, end)
+    dedup = usage.usage_dedup(Tables(spark, base).usage_events, ["ts", "realm", "username", "event_type", "value"])
+    return usage.usage_report(dedup, report_entitlement(spark, base), grain, start, end)
 
 
 def usage_rollup(spark: SparkSession, base: str) -> DataFrame:
@@ -255,7 +256,8 @@ def realm_summary(spark: SparkSession, base: str) -> DataFrame:
     users = realm_users(spark, base)
     clients = identity.realm_clients(t.realms)
     return access.realm_summary(
-        t.realms, users, identity.active_users(users), identity.report_entitlement(users, t.realms), clients, usage_dedup(spark, base)
+        t.realms, users, identity.active_users(users), identity.report_entitlement(users, t.realms), clients,
+        usage.usage_dedup(t.usage_events, ["realm", "value"]),
     )
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.operators import usage
+from tallygate.operators.usage import merge_totals
 from tallygate.functions.text import decimal_total
 from tallygate.operators.requests import outcome_columns
 from tallygate.plans.jobs import output_folder
@@ -51,31 +52,6 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def merge_totals(old: DataFrame | None, add: DataFrame, key: list[str]) -> DataFrame:
-    """Add (n_events, DECIMAL total, first_ts, last_ts) of ``add`` into ``old`` by ``key``.
-
-    Keys compare NULL-safe, so NULL groups merge like any other.  A total
-    stays NULL only while every value behind it is NULL.
-    """
-    if old is None:
-        return add
-    cond = [F.col(f"o.{k}").eqNullSafe(F.col(f"a.{k}")) for k in key]
-    j = old.alias("o").join(add.alias("a"), cond, "full")
-    total = F.when(F.col("o.total").isNull(), F.col("a.total")).when(F.col("a.total").isNull(), F.col("o.total")).otherwise(
-        F.col("o.total") + F.col("a.total")
-    )
-    present = F.col(f"o.{key[0]}").isNotNull() | F.col("o.n_events").isNotNull()
-    keys = [F.when(present, F.col(f"o.{k}")).otherwise(F.col(f"a.{k}")).alias(k) for k in key]
-    cols = [
-        (F.coalesce("o.n_events", F.lit(0)) + F.coalesce("a.n_events", F.lit(0))).alias("n_events"),
-        total.cast("decimal(28,2)").alias("total"),
-    ]
-    for c, pick in (("first_ts", F.least), ("last_ts", F.greatest)):
-        if c in add.columns:
-            cols.append(pick(f"o.{c}", f"a.{c}").alias(c))
-    return j.select(*keys, *cols)
-
-
 class FirstDeliveries:
     """``foreachBatch`` step: emit each event once, at its first delivery.
 
