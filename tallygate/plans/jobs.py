@@ -153,7 +153,7 @@ def entitlement_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------- identity quality audit
 def identity_findings(spark: SparkSession, base: str) -> DataFrame:
-    """All identity data-quality findings as (finding, subject, detail)."""
+    """All identity data-quality findings as (finding, subject, detail); the dumps are parsed once."""
     d = directory.Directory(Tables(spark, base).ldif_lines)
     null = F.lit(None).cast("string")
 
@@ -166,10 +166,10 @@ def identity_findings(spark: SparkSession, base: str) -> DataFrame:
         rows(d.tree().filter(~F.col("parent_exists")), "absent_parent", F.col("dn_key"), F.col("parent_key")),
         rows(tables.user_roles(spark, base).filter(~F.col("role_defined")), "undefined_role",
              F.concat(F.col("realm"), F.lit("/"), F.col("username")), F.col("role")),
-        rows(tables.shared_credentials(spark, base), "shared_password",
+        rows(tables.shared_credentials(spark, base, d), "shared_password",
              F.concat(F.col("source"), F.lit(":"), F.col("username")), F.col("cluster_id")),
     ]
-    diff = tables.role_group_diff(spark, base)
+    diff = tables.role_group_diff(spark, base, d)
     parts.append(rows(diff.filter(F.col("status") == "role_only"), "role_without_group", F.col("name"), null))
     parts.append(rows(diff.filter(F.col("status") == "group_only"), "group_without_role", F.col("name"), null))
     parts.append(rows(tables.duplicate_accounts(spark, base), "duplicate_email",

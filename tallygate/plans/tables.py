@@ -130,13 +130,13 @@ def credential_inventory(spark: SparkSession, base: str) -> DataFrame:
     return access.credential_inventory(identity.latest_accounts(t.exported_users), _directory(spark, base).credentials())
 
 
-def role_group_diff(spark: SparkSession, base: str) -> DataFrame:
-    return access.role_group_diff(Tables(spark, base).realms, _directory(spark, base).group_rows())
+def role_group_diff(spark: SparkSession, base: str, d: directory.Directory | None = None) -> DataFrame:
+    return access.role_group_diff(Tables(spark, base).realms, _directory(spark, base, d).group_rows())
 
 
-def shared_credentials(spark: SparkSession, base: str) -> DataFrame:
+def shared_credentials(spark: SparkSession, base: str, d: directory.Directory | None = None) -> DataFrame:
     t = Tables(spark, base)
-    holders = access.password_holders(identity.latest_accounts(t.exported_users), _directory(spark, base).credentials())
+    holders = access.password_holders(identity.latest_accounts(t.exported_users), _directory(spark, base, d).credentials())
     return access.shared_credentials(holders)
 
 
