@@ -47,7 +47,7 @@ class Directory:
     # ---------------------------------------------------------------- entries
     def entries(self) -> DataFrame:
         """One row per dn_key: (dn_key, dn, attrs MAP<attr, values in line order>, n_records)."""
-        rows = self.kept_rows.join(self.kept.select("file", "record_no", "dn_key"), ["file", "record_no"])
+        rows = self.scan.join(self.kept.select("file", "record_no", "dn_key"), ["file", "record_no"])
         per_attr = rows.groupBy("dn_key", "attr").agg(
             F.min("pos").alias("first_pos"), F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("vals")
         )
