@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -55,7 +55,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 def _prefix(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << max(21, int(len(values)).bit_length())
+    size = 1 << max(20, int(len(values)).bit_length())
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers(_BASE, size)[: len(values)], out=total[1:])
     return total, _powers(_INVERSE, size)
