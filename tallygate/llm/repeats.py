@@ -5,8 +5,9 @@ anchor, the run of ``anchor`` tokens in it with the least hash.  Equal windows h
 neighbouring windows mostly share one, so a text is cut into few runs of windows, one for each anchor:
 
 1. ``anchor_runs`` deals the runs out by anchor.  ``repeated_runs`` finds runs that are equal as a whole,
-   and marks those that only share an anchor with other text as open.
-2. ``open_windows`` deals out the single windows of open runs, for the caller to compare.
+   and marks those that may share single windows with other runs as open.  Two such windows agree on the
+   anchor and on half of the other tokens to its left or to its right, so two hashes rule most out.
+2. ``open_runs`` fetches the text of open runs, for the caller to compare window by window.
 
 Rows travel packed: one row holds many runs for one part of the hash space, with the bytes of each field
 side by side, which compresses well.
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from tallygate.llm import tokens
 
 PACKED = "part int, packed binary"
-FOUND = "doc_id long, start int, count int, open boolean"
-RUN = np.dtype([("run", "u8"), ("anchor", "u4"), ("doc", "i8"), ("start", "i4"), ("count", "i4")])
+FOUND = "doc_id long, start int, count int, part int"
+RUN = np.dtype([("run", "u8"), ("left", "u4"), ("right", "u4"), ("doc", "i8"), ("start", "i4"), ("count", "i4")])
 HELD_ROWS = 500_000
 
 # Turns the bytes and offsets of a slice of texts into one 64-bit value for each token, and the token where each text starts.
@@ -69,13 +70,14 @@ def pack(rows: Iterator[tuple[np.ndarray, np.ndarray]], count: int) -> Iterator[
         yield batch(held)
 
 
-def unpack(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> np.ndarray:
-    """All records of a partition."""
-    found = [
-        np.frombuffer(x.as_buffer(), np.uint8).reshape(dtype.itemsize, -1).T.copy().view(dtype)[:, 0]
-        for batch in batches for x in batch.column(1)
-    ]
-    return np.concatenate(found) if found else np.zeros(0, dtype)
+def unpack(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All records of a partition, and the part of each."""
+    found, part = [np.zeros(0, dtype)], [np.zeros(0, np.int32)]
+    for batch in batches:
+        for number, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found.append(np.frombuffer(packed.as_buffer(), np.uint8).reshape(dtype.itemsize, -1).T.copy().view(dtype)[:, 0])
+            part.append(np.full(len(found[-1]), number, np.int32))
+    return np.concatenate(found), np.concatenate(part)
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -114,11 +116,13 @@ def anchor_runs(documents: DataFrame, tokenize: Tokenizer, length: int, anchor:
             doc = np.searchsorted(first, start, "right") - 1
             out = np.zeros(len(start), RUN)
             out["run"] = tokens.spans(values, start, start + size - 1 + length)
-            key = grams[owner[new]]
-            out["anchor"] = key >> np.uint64(32)
+            half = -(-(length - anchor) // 2)
+            begin = owner[new]
+            out["left"] = tokens.spans(values, np.maximum(begin - half, 0), begin + anchor) >> np.uint64(32)
+            out["right"] = tokens.spans(values, begin, np.minimum(begin + anchor + half, len(values))) >> np.uint64(32)
             out["doc"] = rows.column(0).to_numpy(zero_copy_only=False)[doc]
             out["start"], out["count"] = start - first[doc], size
-            yield key, out
+            yield grams[begin], out
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda b: pack(runs(b), count), PACKED)
 
@@ -138,51 +142,70 @@ def repeated(group: np.ndarray, doc: np.ndarray, within: bool) -> np.ndarray:
     return first != np.arange(len(group)) if within else doc != doc[first]
 
 
-def found_batch(records: np.ndarray, is_open: np.ndarray) -> pa.RecordBatch:
-    count = records["count"] if "count" in records.dtype.names else np.ones(len(records), np.int32)
-    columns = [np.ascontiguousarray(x) for x in (records["doc"], records["start"], count, is_open)]
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "start", "count", "open"])
+def found_batch(records: np.ndarray, count: np.ndarray | None = None, part: np.ndarray | None = None) -> pa.RecordBatch:
+    """Rows of FOUND; without a count, single windows, and without a part, windows known to be repeated."""
+    count = np.ones(len(records), np.int32) if count is None else count
+    part = np.full(len(records), -1, np.int32) if part is None else part
+    columns = [np.ascontiguousarray(x) for x in (records["doc"], records["start"], count, part)]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "start", "count", "part"])
+
+
+def in_company(key: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Rows whose key also occurs with another value of ``other``."""
+    order = np.lexsort((other, key))
+    key, other = key[order], other[order]
+    end = np.r_[np.flatnonzero(key[1:] != key[:-1]) + 1, len(key)]
+    last = np.repeat(end - 1, np.diff(np.r_[0, end]))
+    out = np.zeros(len(key), bool)
+    out[order] = other[_first_of(key)] != other[last]
+    return out
+
+
+def each_window(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of so many windows: the run of each window, and its place there."""
+    run = np.repeat(np.arange(len(count)), count)
+    return run, np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
 
 
 def repeated_runs(runs: DataFrame, within: bool) -> DataFrame:
-    """(doc_id, start, count, open): windows known to be repeated, and open ones still to be compared."""
+    """(doc_id, start, count, part): windows known to be repeated have part -1, open ones their part."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = unpack(batches, RUN)
+        rows, part = unpack(batches, RUN)
         if not len(rows):
             return
-        rows = rows[np.lexsort((rows["start"], rows["doc"], rows["run"], rows["anchor"]))]
+        order = np.lexsort((rows["start"], rows["doc"], rows["run"]))
+        rows, part = rows[order], part[order]
         again = repeated(rows["run"], rows["doc"], within)
-        end = np.r_[np.flatnonzero(np.diff(rows["anchor"])) + 1, len(rows)]
-        last = end[np.searchsorted(end, np.arange(len(rows)), "right")] - 1
-        several = rows["run"][_first_of(rows["anchor"])] != rows["run"][last]
-        keep = again | several
-        yield found_batch(rows[keep], ~again[keep])
+        is_open = np.zeros(len(rows), bool)
+        for side in ("left", "right"):
+            both = in_company(rows[side], rows["run"])
+            is_open |= both if within else both & in_company(rows[side], rows["doc"])
+        keep = again | is_open
+        yield found_batch(rows[keep], rows["count"][keep], np.where(again, -1, part)[keep])
 
     return runs.repartition("part").mapInArrow(compare, FOUND)
 
 
-def open_windows(
-    documents: DataFrame, found: DataFrame, tokenize: Tokenizer, record: Callable, length: int
-) -> DataFrame:
-    """The single windows of open runs, packed; ``record`` makes (hash, records) of a text's window starts."""
+def open_runs(documents: DataFrame, found: DataFrame, tokenize: Tokenizer, record: Callable) -> DataFrame:
+    """The open runs with their text, packed.
+
+    ``record`` makes (hash, records) from the bytes and token values of some texts and, for each run, its
+    first token there, its document, its start, its number of windows and its part.
+    """
     count = parts(documents)
-    lists = found.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    lists = found.where("part >= 0").groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "part")).alias("runs"))
     texts = documents.select("doc_id", "text").join(lists, "doc_id").select(F.col("doc_id").cast("long"), "text", "runs")
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for rows, data, offsets in tokens.slices(batches, "text"):
             values, first = tokenize(data, offsets)
-            runs = rows.column(2)
-            doc = np.repeat(np.arange(len(rows)), runs.value_lengths().to_numpy())
-            start, size = (x.to_numpy() for x in runs.flatten().flatten())
-            each = np.repeat(np.arange(len(start)), size)
-            offset = np.arange(len(each)) - np.repeat(np.cumsum(size) - size, size)
-            own, begin = doc[each], start[each] + offset
+            doc = np.repeat(np.arange(len(rows)), rows.column(2).value_lengths().to_numpy())
+            start, size, part = (x.to_numpy() for x in rows.column(2).flatten().flatten())
             ids = rows.column(0).to_numpy(zero_copy_only=False)
-            yield record(data, values, first[own] + begin, ids[own], begin, length)
+            yield record(data, values, first[doc] + start, ids[doc], start, size, part)
 
-    return texts.mapInArrow(lambda b: pack(windows(b), count), PACKED)
+    return texts.mapInArrow(lambda b: pack(runs(b), count), PACKED)
 
 
 def covered(starts: list[dict] | None, n_tokens: int, length: int) -> np.ndarray:

@@ -16,22 +16,14 @@ from tallygate.llm.storage import saved
 WINDOW = np.dtype([("window", "u8"), ("doc", "i8"), ("start", "i4")])
 
 
-def _window_hashes(data, values, at, doc, start, length) -> tuple[np.ndarray, np.ndarray]:
-    out = np.zeros(len(at), WINDOW)
-    out["window"] = tokens.spans(values, at, at + length)
-    out["doc"], out["start"] = doc, start
-    return out["window"], out
-
-
 def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = repeats.unpack(batches, WINDOW)
+    rows, _ = repeats.unpack(batches, WINDOW)
     if len(rows):
         rows = rows[np.lexsort((rows["start"], rows["doc"], rows["window"]))]
-        rows = rows[repeats.repeated(rows["window"], rows["doc"], within=True)]
-        yield repeats.found_batch(rows, np.zeros(len(rows), bool))
+        yield repeats.found_batch(rows[repeats.repeated(rows["window"], rows["doc"], within=True)])
 
 
-def remove_repeated_passages(documents: DataFrame, min_words: int = 50, anchor_words: int = 8) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, min_words: int = 50, anchor_words: int = 6) -> DataFrame:
     """Cut every passage of at least ``min_words`` words that already stands earlier in the corpus.
 
     Words are split at ASCII white space and compared as they are.  Earlier means in a document with a smaller
@@ -46,9 +38,17 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50, anchor_w
     documents = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
     runs = repeats.anchor_runs(documents, repeats.word_tokens, min_words, anchor_words)
     found = saved(repeats.repeated_runs(runs, within=True), "repeated-passages")
-    windows = repeats.open_windows(documents, found, repeats.word_tokens, _window_hashes, min_words)
+
+    def single_windows(data, values, at, doc, start, count, part) -> tuple[np.ndarray, np.ndarray]:
+        run, place = repeats.each_window(count)
+        out = np.zeros(len(run), WINDOW)
+        out["window"] = tokens.spans(values, at[run] + place, at[run] + place + min_words)
+        out["doc"], out["start"] = doc[run], start[run] + place
+        return out["window"], out
+
+    windows = repeats.open_runs(documents, found, repeats.word_tokens, single_windows)
     single = windows.repartition("part").mapInArrow(_repeated_windows, repeats.FOUND)
-    spans = found.where("NOT open").union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+    spans = found.where("part < 0").union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,24 +10,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.llm import repeats, tokens
+from tallygate.llm import repeats
 from tallygate.llm.storage import saved
 
 DIGIT = 8
 
 
-def _suffix(length: int) -> np.dtype:
-    """A suffix cut off at ``length`` bytes, padded to whole digits, with its place."""
-    return np.dtype([("digits", ">u8", (-(-length // DIGIT),)), ("doc", "i8"), ("start", "i4")])
+def _run_text(length: int, first_digit: int) -> np.dtype:
+    """A run of suffixes that share their first digit: its place, and its text through the last suffix."""
+    longest = 2 * length - first_digit
+    return np.dtype([("doc", "i8"), ("start", "i4"), ("count", "i4"), ("text", "u1", (longest,))])
 
 
-def _suffixes(data, values, at, doc, start, length) -> tuple[np.ndarray, np.ndarray]:
-    out = np.zeros(len(at), _suffix(length))
-    width = out["digits"].shape[1] * DIGIT
-    text = np.zeros((len(at), width), np.uint8)
-    text[:, :length] = np.lib.stride_tricks.sliding_window_view(data, length)[at]
-    out["digits"], out["doc"], out["start"] = text.view(">u8"), doc, start
-    return tokens.spans(values, at, at + length), out
+def _digits(runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every suffix of the runs, cut off at ``length`` bytes and written as big-endian numbers; its document and start."""
+    run, place = repeats.each_window(runs["count"])
+    text = np.zeros((len(run), -(-length // DIGIT) * DIGIT), np.uint8)
+    text[:, :length] = np.lib.stride_tricks.sliding_window_view(runs["text"], length, axis=1)[run, place]
+    out = np.zeros(len(run), [("doc", "i8"), ("start", "i4")])
+    out["doc"], out["start"] = runs["doc"][run], runs["start"][run] + place
+    return text.view(">u8"), out
 
 
 def equal_suffixes(digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +51,7 @@ def equal_suffixes(digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, group
 
 
-def remove_shared_strings(documents: DataFrame, min_bytes: int = 50, first_digit: int = 20) -> DataFrame:
+def remove_shared_strings(documents: DataFrame, min_bytes: int = 50, first_digit: int = 12) -> DataFrame:
     """Cut each byte that lies in a string of ``min_bytes`` bytes which also starts in a smaller document.
 
     Texts are taken as UTF-8 bytes, and matches never cross documents.  The suffixes of all texts are ordered
@@ -65,19 +67,30 @@ def remove_shared_strings(documents: DataFrame, min_bytes: int = 50, first_digit
     runs = repeats.anchor_runs(documents, repeats.byte_tokens, min_bytes, first_digit)
     found = saved(repeats.repeated_runs(runs, within=False), "repeated-strings")
 
+    record = _run_text(min_bytes, first_digit)
+
+    def texts(data, values, at, doc, start, count, part) -> tuple[np.ndarray, np.ndarray]:
+        out = np.zeros(len(at), record)
+        width = record["text"].shape[0]
+        padded = np.r_[data, np.zeros(width, np.uint8)]
+        text = np.lib.stride_tricks.sliding_window_view(padded, width)[at]
+        out["text"] = np.where(np.arange(width) < (count - 1 + min_bytes)[:, None], text, 0)
+        out["doc"], out["start"], out["count"] = doc, start, count
+        return part.astype(np.uint64), out
+
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = repeats.unpack(batches, _suffix(min_bytes))
-        if len(rows):
-            same, group = equal_suffixes(rows["digits"])
-            order = np.lexsort((rows["start"][same], rows["doc"][same], group))
-            again = rows[same[order]]
+        rows, part = repeats.unpack(batches, record)
+        for own in np.unique(part):
+            digits, places = _digits(rows[part == own], min_bytes)
+            same, group = equal_suffixes(digits)
+            order = np.lexsort((places["start"][same], places["doc"][same], group))
+            again = places[same[order]]
             if len(again):
-                again = again[repeats.repeated(group[order], again["doc"], within=False)]
-            yield repeats.found_batch(again, np.zeros(len(again), bool))
+                yield repeats.found_batch(again[repeats.repeated(group[order], again["doc"], within=False)])
 
-    suffixes = repeats.open_windows(documents, found, repeats.byte_tokens, _suffixes, min_bytes)
-    single = suffixes.repartition("part").mapInArrow(sort, repeats.FOUND)
-    spans = found.where("NOT open").union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+    runs = repeats.open_runs(documents, found, repeats.byte_tokens, texts)
+    single = runs.repartition("part").mapInArrow(sort, repeats.FOUND)
+    spans = found.where("part < 0").union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
