@@ -136,7 +136,7 @@ def shared_credentials(holders: DataFrame, realm: str = DIRECTORY_REALM) -> Data
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the least node id of its component.
 
     ``edges`` has string columns (a, b).  Labels propagate by repeated
@@ -149,7 +149,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     both = both.checkpoint()
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
     labels = labels.select("node", F.least("label", "node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         proposed = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("nl"))
         nxt = labels.join(proposed.withColumnRenamed("a", "node"), "node", "left").select(
             "node", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("changed")

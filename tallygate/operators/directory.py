@@ -28,8 +28,11 @@ class Directory:
         # once to the checkpoint folder so every directory table reads them
         # instead of re-planning and re-running the parse.
         checkpoint_root(lines.sparkSession)
-        parsed = parsed_lines(lines).checkpoint()
-        self.parsed = parsed
+        # Password lines are left out of the stored copy and parsed anew where
+        # they are asked for.
+        everything = parsed_lines(lines)
+        secret = F.coalesce(F.col("attr") == "userpassword", F.lit(False))
+        parsed = everything.filter(~secret).checkpoint()
         records = ldif_records(parsed)
         self.records = records
         self.entry_records = records.filter(~F.col("is_change")).withColumn("dn_key", dn_key(F.col("dn")))
@@ -39,15 +42,15 @@ class Directory:
         self.kept = kept.select(
             "dn_key", F.col("k.file").alias("file"), F.col("k.record_no").alias("record_no"), F.col("k.dn").alias("dn"), "n_records"
         )
-        self.scan = parsed.filter(~F.col("is_dn") & ~F.col("is_change")).select(
-            "file", "record_no", "dn", "pos", "attr", "value"
-        )
+        columns = ["file", "record_no", "dn", "pos", "attr", "value"]
+        self.scan = parsed.filter(~F.col("is_dn") & ~F.col("is_change")).select(*columns)
+        self.passwords = everything.filter(secret & ~F.col("is_dn") & ~F.col("is_change")).select(*columns)
         self.kept_rows = self.scan.join(self.kept.select("file", "record_no", "dn_key"), ["file", "record_no"], "left_semi")
 
     # ---------------------------------------------------------------- entries
     def entries(self) -> DataFrame:
         """One row per dn_key: (dn_key, dn, attrs MAP<attr, values in line order>, n_records)."""
-        rows = self.scan.join(self.kept.select("file", "record_no", "dn_key"), ["file", "record_no"])
+        rows = self.scan.unionByName(self.passwords).join(self.kept.select("file", "record_no", "dn_key"), ["file", "record_no"])
         per_attr = rows.groupBy("dn_key", "attr").agg(
             F.min("pos").alias("first_pos"), F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("vals")
         )
@@ -190,7 +193,7 @@ class Directory:
     def credentials(self) -> DataFrame:
         """userPassword values of people: (dn_key, uid, value).  Secret: internal use only."""
         people = self.people().select("dn_key", "uid")
-        pw = self.kept_rows.filter(F.col("attr") == "userpassword").join(
+        pw = self.passwords.join(
             self.kept.select("file", "record_no", "dn_key"), ["file", "record_no"]
         )
         return pw.join(people, "dn_key").select("dn_key", "uid", "value")
@@ -208,7 +211,7 @@ def group_roles(members: DataFrame, realms: DataFrame, realm: str = DIRECTORY_RE
     )
 
 
-def nested_group_closure(group_rows: DataFrame, people: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def nested_group_closure(group_rows: DataFrame, people: DataFrame) -> DataFrame:
     """Effective (group_key, person_key) membership through nested groups, with least depth.
 
     Group-to-group reachability is found by breadth-first expansion: each
@@ -227,7 +230,7 @@ def nested_group_closure(group_rows: DataFrame, people: DataFrame, max_rounds: i
     )
     reach = groups.select(F.col("group_key").alias("root"), F.col("group_key").alias("via"), F.lit(0).alias("depth"))
     frontier = reach
-    for _ in range(max_rounds):
+    while True:
         step = (
             frontier.join(g2g, frontier["via"] == g2g["src"])
             .select("root", F.col("dst").alias("via"), (F.col("depth") + 1).alias("depth"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.functions.sessions import with_session_start
@@ -63,12 +63,22 @@ def with_ingest_checks(dedup: DataFrame, span_start=SPAN_START, span_end=SPAN_EN
     ).withColumn("day", F.to_date("ts"))
 
 
-def kept_events(events: DataFrame, span_start=SPAN_START, span_end=SPAN_END) -> DataFrame:
-    """Validated events, one per event_id, with normalised event_type and day."""
-    checked = with_ingest_checks(usage_dedup(events), span_start, span_end)
-    return checked.filter(F.col("reason").isNull()).select(
-        "event_id", "day", *[c for c in EVENT_COLUMNS if c != "event_id"]
-    )
+def wall_clock(moment) -> Column:
+    """A date or datetime as TIMESTAMP_NTZ; as text, since a datetime literal is shifted by the process's time zone."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
+
+
+def kept_events(
+    events: DataFrame, span_start=SPAN_START, span_end=SPAN_END, columns: list[str] | None = None
+) -> DataFrame:
+    """Validated events, one per event_id, with normalised event_type and day.
+
+    ``columns`` names what the caller needs, as in ``usage_dedup``; it must include those the checks read: ts,
+    username and event_type.
+    """
+    columns = [c for c in columns or EVENT_COLUMNS if c != "event_id"]
+    checked = with_ingest_checks(usage_dedup(events, columns), span_start, span_end)
+    return checked.filter(F.col("reason").isNull()).select("event_id", "day", *columns)
 
 
 def quarantined_events(events: DataFrame, span_start=SPAN_START, span_end=SPAN_END) -> DataFrame:
@@ -91,9 +101,9 @@ def usage_report(dedup: DataFrame, entitled: DataFrame, grain: str = "day", star
     """
     ev = dedup.filter(F.col("ts").isNotNull())
     if start is not None:
-        ev = ev.filter(F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
+        ev = ev.filter(F.col("ts") >= wall_clock(start))
     if end is not None:
-        ev = ev.filter(F.col("ts") < F.lit(end).cast("timestamp_ntz"))
+        ev = ev.filter(F.col("ts") < wall_clock(end))
     ev = ev.join(entitled.select(*ACCOUNT), ACCOUNT, "left_semi")
     return (
         ev.groupBy("realm", "username", period_start("ts", grain).alias("period_start"), "event_type")
@@ -299,6 +309,40 @@ def realm_usage_summary(kept: DataFrame) -> DataFrame:
     )
 
 
+def client_daily_usage(kept: DataFrame, realms: DataFrame) -> DataFrame:
+    """Events, accounts and value per day, realm and client, marked by whether the realm lists the client.
+
+    NULL realms and clients are groups of their own and never listed.
+    """
+    clients = realms.select("realm", F.explode("clients.clientId").alias("client_id")).distinct().withColumn("listed", F.lit(True))
+    per = kept.groupBy("day", "realm", "client_id").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.countDistinct("username").alias("n_accounts"),
+        decimal_total(F.col("value")).alias("total_value"),
+    )
+    return per.join(clients, ["realm", "client_id"], "left").select(
+        "day", "realm", "client_id", "n_events", "n_accounts", "total_value", F.coalesce("listed", F.lit(False)).alias("listed")
+    )
+
+
+def entitlement_usage_gap(kept: DataFrame, entitled: DataFrame) -> DataFrame:
+    """Entitled accounts that never view a report, and accounts that use reports without being entitled."""
+    reports = kept.filter(F.col("event_type").isin("report_view", "report_download", "export_csv"))
+    used = reports.groupBy(*ACCOUNT).agg(
+        F.count(F.lit(1)).alias("n_report_events"),
+        F.max("ts").alias("last_report_ts"),
+        F.max(F.col("event_type") == "report_view").alias("viewed"),
+    )
+    entitled = entitled.select(*ACCOUNT).distinct().withColumn("entitled", F.lit(True))
+    # Entitled accounts have no NULL in their key, so a plain join keeps the NULL realms of the events apart.
+    gap = F.when(F.col("entitled") & ~F.coalesce("viewed", F.lit(False)), "entitled_unused").when(
+        F.col("entitled").isNull(), "used_unentitled"
+    )
+    return used.join(entitled, ACCOUNT, "full").withColumn("gap", gap).filter(F.col("gap").isNotNull()).select(
+        *ACCOUNT, "gap", F.coalesce("n_report_events", F.lit(0)).alias("n_report_events"), "last_report_ts"
+    )
+
+
 def late_event_report(dedup: DataFrame, span_start=SPAN_START, span_end=SPAN_END, late_seconds: int = 3600) -> DataFrame:
     """Per event day: events, late arrivals (over an hour), greatest lateness and late share."""
     ev = dedup.filter(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.dn import dn_key
 from tallygate.operators import directory, usage
 from tallygate.plans import tables
-from tallygate.session import job_folder
+from tallygate.session import job_folder, stored_table
 from tallygate.sources.tables import Tables, read_table
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -281,11 +281,9 @@ def ingest_usage(events: DataFrame, out: str, span_start=usage.SPAN_START, span_
 def _written_ids(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     ids = None
     for p in paths:
-        try:
-            part = spark.read.parquet(p).select("event_id")
-        except Exception:
-            continue
-        ids = part if ids is None else ids.unionByName(part)
+        part = stored_table(spark, p)
+        if part is not None:
+            ids = part.select("event_id") if ids is None else ids.unionByName(part.select("event_id"))
     return ids
 
 
@@ -376,10 +374,8 @@ def merge_identity_history(exported_users: DataFrame, out: str) -> DataFrame:
     """
     spark = exported_users.sparkSession
     log_path = f"{out}/applied"
-    try:
-        applied = [r["export_date"] for r in spark.read.parquet(log_path).orderBy("export_date").collect()]
-    except Exception:
-        applied = []
+    log = stored_table(spark, log_path)
+    applied = [] if log is None else [r["export_date"] for r in log.orderBy("export_date").collect()]
     dates = [r["d"] for r in exported_users.select(F.to_date("exported_at").alias("d")).distinct().orderBy("d").collect()]
     history = spark.read.parquet(f"{out}/history/{applied[-1]}") if applied else None
     for d in dates:
@@ -415,9 +411,9 @@ def batch_bounds(events: DataFrame, grain: str = "week") -> list:
     return [r["upto"] for r in per.orderBy("b").collect()]
 
 
-def merge_report_batch(report: DataFrame | None, fresh: DataFrame, entitled: DataFrame) -> DataFrame:
-    """Daily report rows (DECIMAL totals) after merging first deliveries ``fresh`` into ``report``."""
-    ev = fresh.filter(F.col("ts").isNotNull()).join(entitled.select("realm", "username"), ["realm", "username"], "left_semi")
+def merge_report_batch(report: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """Daily rows of all accounts (DECIMAL totals) after merging first deliveries ``fresh`` into ``report``."""
+    ev = fresh.filter(F.col("ts").isNotNull())
     add = ev.groupBy("realm", "username", F.to_date("ts").alias("period_start"), "event_type").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.sum(F.col("value").cast("decimal(18,2)")).alias("total"),
@@ -437,51 +433,49 @@ def update_usage_report(events: DataFrame, entitled: DataFrame, out: str, grain:
     State under ``out``: the report partitioned by day (only days a batch
     touches are rewritten), the event ids counted per batch, and a log of
     committed batches with the greatest received_at each consumed.  A rerun
-    takes only rows after the last committed received_at, so it resumes
-    where the previous run stopped, also inside a period.  A batch cut off
+    takes only rows from the last committed received_at on, so it resumes
+    where the previous run stopped, also inside a period; events of that very
+    moment that are counted already are known by their id.  The stored totals
+    cover all accounts, and ``entitled`` picks the rows to return: an account
+    entitled later has its earlier usage too.  A batch cut off
     by a stop is replayed: its partition of counted ids is overwritten, and
     report days already stamped with its number are not merged twice.
     """
     spark = events.sparkSession
     report_path, seen_path, log_path = f"{out}/report", f"{out}/seen", f"{out}/committed"
-    try:
-        last = spark.read.parquet(log_path).orderBy(F.col("batch").desc()).first()
-    except Exception:
-        last = None
+    log = stored_table(spark, log_path)
+    last = None if log is None else log.orderBy(F.col("batch").desc()).first()
     k, upto = (0, None) if last is None else (last["batch"] + 1, last["upto"])
-    remaining = events if upto is None else events.filter(F.col("received_at") > F.lit(upto))
+    remaining = events if upto is None else events.filter(F.col("received_at") >= usage.wall_clock(upto))
     for hi in batch_bounds(remaining, grain):
-        rows = events.filter(F.col("received_at") <= F.lit(hi))
+        rows = events.filter(F.col("received_at") <= usage.wall_clock(hi))
         if upto is not None:
-            rows = rows.filter(F.col("received_at") > F.lit(upto))
+            rows = rows.filter(F.col("received_at") >= usage.wall_clock(upto))
         first = usage.usage_dedup(rows).drop("n_deliveries")
-        try:
-            seen = spark.read.parquet(seen_path).filter(F.col("batch") < k).select("event_id")
-            first = first.join(seen, "event_id", "left_anti")
-        except Exception:
-            pass
+        seen = stored_table(spark, seen_path)
+        if seen is not None:
+            first = first.join(seen.filter(F.col("batch") < k).select("event_id"), "event_id", "left_anti")
         first = first.checkpoint()
+        if hi == upto and first.isEmpty():
+            continue
         first.select("event_id", F.lit(k).alias("batch")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch").parquet(seen_path)
-        try:
-            stored = spark.read.parquet(report_path)
+        stored, report = stored_table(spark, report_path), None
+        if stored is not None:
             replayed = stored.filter(F.col("applied_batch") == k).select("period_start").distinct()
             report = stored.filter(F.col("applied_batch") < k).drop("applied_batch")
             first_days = first.filter(F.col("ts").isNotNull()).withColumn("period_start", F.to_date("ts"))
             first = first_days.join(replayed, "period_start", "left_anti").drop("period_start")
-        except Exception:
-            report = None
-        merged = merge_report_batch(report, first, entitled).withColumn("applied_batch", F.lit(k)).checkpoint()
+        merged = merge_report_batch(report, first).withColumn("applied_batch", F.lit(k)).checkpoint()
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period_start").parquet(report_path)
         spark.createDataFrame([(k, hi)], "batch int, upto timestamp_ntz").write.mode("append").parquet(log_path)
         k, upto = k + 1, hi
-    try:
-        stored = spark.read.parquet(report_path)
-    except Exception:
+    stored = stored_table(spark, report_path)
+    if stored is None:
         return spark.createDataFrame([], "realm string, username string, period_start date, event_type string, n_events bigint, "
                                          "total_value double, first_ts timestamp_ntz, last_ts timestamp_ntz")
-    return stored.select(
+    return stored.join(entitled.select("realm", "username"), ["realm", "username"], "left_semi").select(
         "realm", "username", "period_start", "event_type", "n_events",
         F.col("total").cast("double").alias("total_value"), "first_ts", "last_ts",
     )
@@ -491,3 +485,8 @@ def incremental_usage_report(spark: SparkSession, base: str) -> DataFrame:
     return update_usage_report(
         Tables(spark, base).usage_events, tables.report_entitlement(spark, base), output_folder(spark, "incremental_usage_report", base)
     )
+
+
+def entitlement_usage_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Entitled accounts, from realms and directory, that use no reports, and users of reports that are not entitled."""
+    return usage.entitlement_usage_gap(tables.kept_events(spark, base), entitlement_refresh(spark, base))

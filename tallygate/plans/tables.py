@@ -154,8 +154,10 @@ def usage_dedup(spark: SparkSession, base: str) -> DataFrame:
     return usage.usage_dedup(Tables(spark, base).usage_events)
 
 
-def kept_events(spark: SparkSession, base: str) -> DataFrame:
-    return usage.kept_events(Tables(spark, base).usage_events)
+def kept_events(spark: SparkSession, base: str, *more: str) -> DataFrame:
+    """Kept events with the columns that every usage query needs, and ``more``."""
+    columns = ["ts", "realm", "username", "event_type", "value", *more]
+    return usage.kept_events(Tables(spark, base).usage_events, columns=columns)
 
 
 def usage_report(spark: SparkSession, base: str, grain: str = "day", start=None, end=None) -> DataFrame:
@@ -200,15 +202,19 @@ def user_activity_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_funnel(spark: SparkSession, base: str) -> DataFrame:
-    return usage.report_funnel(kept_events(spark, base))
+    return usage.report_funnel(kept_events(spark, base, "session_id"))
 
 
 def realm_usage_summary(spark: SparkSession, base: str) -> DataFrame:
     return usage.realm_usage_summary(kept_events(spark, base))
 
 
+def client_daily_usage(spark: SparkSession, base: str) -> DataFrame:
+    return usage.client_daily_usage(kept_events(spark, base, "client_id"), Tables(spark, base).realms)
+
+
 def late_event_report(spark: SparkSession, base: str) -> DataFrame:
-    return usage.late_event_report(usage_dedup(spark, base))
+    return usage.late_event_report(usage.usage_dedup(Tables(spark, base).usage_events, ["ts", "received_at"]))
 
 
 def duplicate_event_report(spark: SparkSession, base: str) -> DataFrame:
@@ -232,7 +238,7 @@ def approx_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_heavy_users(spark: SparkSession, base: str) -> DataFrame:
-    return approx.approx_heavy_users(usage_dedup(spark, base))
+    return approx.approx_heavy_users(usage.usage_dedup(Tables(spark, base).usage_events, ["realm", "username"]))
 
 
 def stratified_event_sample(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:

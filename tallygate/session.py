@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so DATE casts of TIMESTAMP_NTZ are stable,
 # adaptive execution for skew and partition coalescing, and microsecond
@@ -21,6 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.shuffle.partitions": "200",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -63,3 +65,17 @@ def job_folder(spark: SparkSession, job: str) -> str:
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, never used folder for one run (scratch state of a single run)."""
     return f"{job_folder(spark, job)}/run-{uuid.uuid4().hex}"
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table a job left at ``path``, or None if nothing was ever committed there.
+
+    Only a missing path, or a folder without data files as an interrupted first write leaves it, counts as
+    no earlier state.  Any other read error fails the job, so that it cannot start over on top of stored rows.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

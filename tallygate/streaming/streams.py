@@ -25,6 +25,7 @@ from tallygate.operators.usage import merge_totals
 from tallygate.functions.text import decimal_total
 from tallygate.operators.requests import outcome_columns
 from tallygate.plans.jobs import output_folder
+from tallygate.session import stored_table
 from tallygate.sources.tables import declared_schema
 
 HOURLY_KEY = ["window_start", "realm", "event_type"]
@@ -45,13 +46,6 @@ def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int
     return reader.parquet(path)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 class FirstDeliveries:
     """``foreachBatch`` step: emit each event once, at its first delivery.
 
@@ -69,7 +63,7 @@ class FirstDeliveries:
         spark = batch.sparkSession
         events_path = f"{self.out}/events"
         first = usage.usage_dedup(batch).drop("n_deliveries")
-        emitted = _read_or_none(spark, events_path)
+        emitted = stored_table(spark, events_path)
         if emitted is not None:
             first = first.join(emitted.filter(F.col("batch") < batch_id).select("event_id"), "event_id", "left_anti")
         first = first.checkpoint()
@@ -82,7 +76,7 @@ class FirstDeliveries:
     def _merge_hourly(self, spark: SparkSession, first: DataFrame, batch_id: int) -> None:
         path = f"{self.out}/hourly"
         ev = first.filter(F.col("ts").isNotNull()).withColumn("window_start", F.date_trunc("hour", "ts").cast("timestamp_ntz"))
-        stored = _read_or_none(spark, path)
+        stored = stored_table(spark, path)
         old = None
         if stored is not None:
             replayed = stored.filter(F.col("applied_batch") == batch_id).select("day").distinct()
@@ -116,7 +110,7 @@ def hourly_stream(stream: DataFrame, out: str) -> DataFrame:
     """Run the exactly-once event stream with hourly totals; return the hourly table."""
     run_to_end(stream, FirstDeliveries(out, hourly=True), f"{out}/_checkpoint")
     spark = stream.sparkSession
-    hourly = _read_or_none(spark, f"{out}/hourly")
+    hourly = stored_table(spark, f"{out}/hourly")
     if hourly is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, realm string, event_type string, n_events bigint, total_value double")
     return hourly.select(*HOURLY_KEY, "n_events", F.col("total").cast("double").alias("total_value"))
@@ -138,7 +132,7 @@ class ReplaceDays:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = batch.withColumn("day", F.to_date(self.time_column)).checkpoint()
-        stored = _read_or_none(spark, self.path)
+        stored = stored_table(spark, self.path)
         if stored is not None:
             days = changed.select("day").distinct()
             kept = stored.join(F.broadcast(days), "day", "left_semi")
@@ -162,23 +156,25 @@ def request_monitor(stream: DataFrame, out: str) -> DataFrame:
     )
     query.awaitTermination()
     spark = stream.sparkSession
-    result = _read_or_none(spark, path)
+    result = stored_table(spark, path)
     if result is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, outcome string, n_requests bigint, n_hidden_errors bigint")
     return result.select(F.col("window_start").cast("timestamp_ntz").alias("window_start"), "outcome", "n_requests", "n_hidden_errors")
 
 
 # -------------------------------------------------------- watermarked hourly
-def watermarked_hourly(stream: DataFrame, out: str, lateness: str = "2 hours") -> DataFrame:
+def watermarked_hourly(stream: DataFrame, out: str, lateness: str = "2 hours", clock_error: str = "1 hour") -> DataFrame:
     """Hourly usage per account, final once the event-time watermark passes the hour.
 
     Events more than ``lateness`` behind the greatest event time seen are
     dropped; repeats are removed within the same lateness bound.  Finished
     hours are appended to a parquet table through Spark's exactly-once file
-    sink.
+    sink.  An event stamped more than ``clock_error`` after its arrival is left
+    out: a single client clock years ahead would end all hours to come.
     """
     # Watermarks work on TIMESTAMP; the feed's wall-clock times are read as UTC.
-    ev = stream.filter(F.col("ts").isNotNull()).withColumn("event_time", F.col("ts").cast("timestamp"))
+    possible = F.col("ts") <= F.col("received_at") + F.expr(f"INTERVAL {clock_error}")
+    ev = stream.filter(possible).withColumn("event_time", F.col("ts").cast("timestamp"))
     ev = ev.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_id"])
     agg = ev.groupBy(F.window("event_time", "1 hour").alias("w"), "realm", "username").agg(
         F.count(F.lit(1)).alias("n_events"), decimal_total(F.col("value")).alias("total_value")
