@@ -26,8 +26,10 @@ from tallygate.llm import tokens
 
 PACKED = "part int, packed binary"
 FOUND = "doc_id long, start int, count int, part int"
-RUN = np.dtype([("run", "u8"), ("left", "u4"), ("right", "u4"), ("doc", "i8"), ("start", "i4"), ("count", "i4")])
+RUN = np.dtype([("run", "u8"), ("left", "u4"), ("right", "u4"), ("piece", "u1"), ("doc", "i8"), ("start", "i4"), ("count", "i4")])
 HELD_ROWS = 500_000
+# Parts are cut into pieces, which a task can compare one after another.
+PIECES = 8
 
 # Turns the bytes and offsets of a slice of texts into one 64-bit value for each token, and the token where each text starts.
 Tokenizer = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -43,8 +45,13 @@ def byte_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def parts(documents: DataFrame) -> int:
-    """Into how many parts the hash space is cut: several for each shuffle partition."""
-    return 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many parts the hash space is cut: one for each shuffle partition."""
+    return int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def by_part(packed: DataFrame) -> DataFrame:
+    """Bring the rows of each part together, each part in a partition of its own."""
+    return packed.repartitionById(parts(packed), "part")
 
 
 def pack(rows: Iterator[tuple[np.ndarray, np.ndarray]], count: int) -> Iterator[pa.RecordBatch]:
@@ -118,6 +125,7 @@ def anchor_runs(documents: DataFrame, tokenize: Tokenizer, length: int, anchor:
             out["run"] = tokens.spans(values, start, start + size - 1 + length)
             half = -(-(length - anchor) // 2)
             begin = owner[new]
+            out["piece"] = grams[begin] >> np.uint64(61)
             out["left"] = tokens.spans(values, np.maximum(begin - half, 0), begin + anchor) >> np.uint64(32)
             out["right"] = tokens.spans(values, begin, np.minimum(begin + anchor + half, len(values))) >> np.uint64(32)
             out["doc"] = rows.column(0).to_numpy(zero_copy_only=False)[doc]
@@ -168,7 +176,7 @@ def each_window(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_runs(runs: DataFrame, within: bool) -> DataFrame:
-    """(doc_id, start, count, part): windows known to be repeated have part -1, open ones their part."""
+    """(doc_id, start, count, part): windows known to be repeated have part -1, open ones ``part * PIECES + piece``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, part = unpack(batches, RUN)
@@ -182,9 +190,9 @@ def repeated_runs(runs: DataFrame, within: bool) -> DataFrame:
             both = in_company(rows[side], rows["run"])
             is_open |= both if within else both & in_company(rows[side], rows["doc"])
         keep = again | is_open
-        yield found_batch(rows[keep], rows["count"][keep], np.where(again, -1, part)[keep])
+        yield found_batch(rows[keep], rows["count"][keep], np.where(again, -1, part * PIECES + rows["piece"])[keep])
 
-    return runs.repartition("part").mapInArrow(compare, FOUND)
+    return by_part(runs).mapInArrow(compare, FOUND)
 
 
 def open_runs(documents: DataFrame, found: DataFrame, tokenize: Tokenizer, record: Callable) -> DataFrame:

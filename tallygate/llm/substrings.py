@@ -47,7 +47,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50, anchor_w
         return out["window"], out
 
     windows = repeats.open_runs(documents, found, repeats.word_tokens, single_windows)
-    single = windows.repartition("part").mapInArrow(_repeated_windows, repeats.FOUND)
+    single = repeats.by_part(windows).mapInArrow(_repeated_windows, repeats.FOUND)
     spans = found.where("part < 0").union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ DIGIT = 8
 def _run_text(length: int, first_digit: int) -> np.dtype:
     """A run of suffixes that share their first digit: its place, and its text through the last suffix."""
     longest = 2 * length - first_digit
-    return np.dtype([("doc", "i8"), ("start", "i4"), ("count", "i4"), ("text", "u1", (longest,))])
+    return np.dtype([("doc", "i8"), ("start", "i4"), ("count", "i4"), ("piece", "i4"), ("text", "u1", (longest,))])
 
 
 def _digits(runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,13 +75,13 @@ def remove_shared_strings(documents: DataFrame, min_bytes: int = 50, first_digit
         padded = np.r_[data, np.zeros(width, np.uint8)]
         text = np.lib.stride_tricks.sliding_window_view(padded, width)[at]
         out["text"] = np.where(np.arange(width) < (count - 1 + min_bytes)[:, None], text, 0)
-        out["doc"], out["start"], out["count"] = doc, start, count
-        return part.astype(np.uint64), out
+        out["doc"], out["start"], out["count"], out["piece"] = doc, start, count, part
+        return (part // repeats.PIECES).astype(np.uint64), out
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, part = repeats.unpack(batches, record)
-        for own in np.unique(part):
-            digits, places = _digits(rows[part == own], min_bytes)
+        rows, _ = repeats.unpack(batches, record)
+        for piece in np.unique(rows["piece"]):
+            digits, places = _digits(rows[rows["piece"] == piece], min_bytes)
             same, group = equal_suffixes(digits)
             order = np.lexsort((places["start"][same], places["doc"][same], group))
             again = places[same[order]]
@@ -89,7 +89,7 @@ def remove_shared_strings(documents: DataFrame, min_bytes: int = 50, first_digit
                 yield repeats.found_batch(again[repeats.repeated(group[order], again["doc"], within=False)])
 
     runs = repeats.open_runs(documents, found, repeats.byte_tokens, texts)
-    single = runs.repartition("part").mapInArrow(sort, repeats.FOUND)
+    single = repeats.by_part(runs).mapInArrow(sort, repeats.FOUND)
     spans = found.where("part < 0").union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
