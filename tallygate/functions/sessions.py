@@ -2,74 +2,59 @@
 
 A session of a key (an account, a visitor) starts at its first row and at
 every row more than ``gap`` after the previous row; a gap of exactly ``gap``
-continues it.  Rows are ordered by (ts, tie) where ``tie`` breaks equal
-timestamps.
+continues it.
 
-Instead of one window per key, time is cut into buckets of width ``gap``:
-
-* the previous row of a row lies in its own bucket or in the bucket just
-  before it (an empty bucket in between is already a gap of more than
-  ``gap``), so "is this row a session start" needs a window over
-  (key, bucket) plus the latest timestamp of the previous bucket;
-* two session starts can never share a bucket, so carrying the latest
-  start across buckets needs only a per-(key, bucket) summary, whose size is
-  bounded by the time span, not by the number of rows.
-
-A key that sends a third of all rows is therefore spread over as many tasks
-as it has active buckets.
+Time is cut into buckets of width ``gap``.  Two rows in one bucket are always
+closer than the gap, so a session can only start at a bucket's first row.
+Rows are therefore combined to one summary per (key, bucket) before the shuffle,
+and one window over a key's summaries finds the sessions.  Their number is
+bounded by the time span, not by the number of rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BUCKET = "gap_bucket"
 
-def with_session_start(df: DataFrame, keys: list[str], ts: str, tie: str, gap_seconds: int, out: str = "session_start") -> DataFrame:
-    """Add ``out``: the timestamp of the first row of the row's session.
 
-    Rows with NULL ``ts`` must be removed beforehand.  Key columns may hold
-    NULLs; NULL is one key value (null-safe joins).
-    """
-    gap_us = gap_seconds * 1_000_000
-    epoch = F.unix_micros(F.col(ts).cast("timestamp"))
-    b = "__sess_bucket"
-    d = df.withColumn(b, F.floor(epoch / F.lit(gap_us)))
+def _micros(ts: str | Column) -> Column:
+    return F.unix_micros((F.col(ts) if isinstance(ts, str) else ts).cast("timestamp"))
 
-    # Latest ts of every (key, bucket), offered to the next bucket.
-    prev_max = (
-        d.groupBy(*keys, b)
-        .agg(F.max(ts).alias("__sess_prev_max"))
-        .withColumn(b, F.col(b) + 1)
-    )
-    d = _null_safe_join(d, prev_max, [*keys, b])
 
-    w = Window.partitionBy(*keys, b).orderBy(ts, tie)
-    prev_ts = F.coalesce(F.lag(ts).over(w), F.col("__sess_prev_max"))
-    gap = F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(prev_ts.cast("timestamp"))
-    d = d.withColumn("__sess_is_start", prev_ts.isNull() | (gap > F.lit(gap_us)))
+def _with_bucket(df: DataFrame, ts: str, gap_seconds: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.floor(_micros(ts) / F.lit(gap_seconds * 1_000_000)))
 
-    start_struct = F.when(F.col("__sess_is_start"), F.struct(F.col(ts).alias("t"), F.col(tie).alias("k")))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("__sess_start_in", F.max(start_struct).over(running))
 
-    # Latest start strictly before each bucket, from the per-bucket summary.
-    per_bucket = d.groupBy(*keys, b).agg(F.max(start_struct).alias("__sess_bucket_start"))
-    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*keys, b, F.max("__sess_bucket_start").over(earlier).alias("__sess_carried"))
-    d = _null_safe_join(d, per_bucket, [*keys, b])
+def session_parts(df: DataFrame, keys: list[str], ts: str, gap_seconds: int, *measures: Column) -> DataFrame:
+    """One row per (key, bucket): first_ts, last_ts, ``measures`` over its rows, and session_start.
 
-    start = F.coalesce(F.col("__sess_start_in"), F.col("__sess_carried"))
-    return d.withColumn(out, start.getField("t")).drop(
-        b, "__sess_prev_max", "__sess_is_start", "__sess_start_in", "__sess_carried"
+    Grouping the parts by key and session_start gives whole sessions.  Rows with NULL ``ts`` must be removed
+    beforehand.  Key columns may hold NULLs; NULL is one key value.
+    """
+    parts = _with_bucket(df, ts, gap_seconds).groupBy(*keys, BUCKET).agg(
+        F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), *measures
+    )
+    order = Window.partitionBy(*keys).orderBy(BUCKET)
+    before = F.lag("last_ts").over(order)
+    starts = before.isNull() | (_micros("first_ts") - _micros(before) > gap_seconds * 1_000_000)
+    return parts.withColumn("session_start", F.when(starts, F.col("first_ts"))).withColumn(
+        "session_start", F.max("session_start").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    """Left join on ``cols`` treating NULL as an ordinary key value."""
-    renamed = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = None
+def with_session_start(
+    df: DataFrame, keys: list[str], ts: str, gap_seconds: int, among: DataFrame | None = None
+) -> DataFrame:
+    """Add session_start to every row, for measures that cannot be combined per bucket.
+
+    Sessions are those of ``among``, which holds at least the rows of ``df``; by default of ``df`` itself.
+    """
+    parts = session_parts(df if among is None else among, keys, ts, gap_seconds)
+    cols = [*keys, BUCKET]
+    parts = parts.select(*[F.col(c).alias(f"part_{c}") for c in cols], "session_start")
+    same = F.lit(True)
     for c in cols:
-        term = left[c].eqNullSafe(renamed[f"__r_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, "left").drop(*[f"__r_{c}" for c in cols])
+        same = same & F.col(c).eqNullSafe(F.col(f"part_{c}"))
+    return _with_bucket(df, ts, gap_seconds).join(parts, same).drop(BUCKET, *[f"part_{c}" for c in cols])

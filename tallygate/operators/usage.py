@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygate.functions.sessions import with_session_start
+from tallygate.functions.sessions import session_parts
 from tallygate.functions.text import decimal_total
 from tallygate.operators.identity import LATEST_ACCOUNTS_SQL
 
@@ -139,34 +139,38 @@ def top_users_monthly(kept: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def with_sessions(kept: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Kept events with the start time of their account session."""
-    return with_session_start(kept, ACCOUNT, "ts", "event_id", gap_seconds)
-
-
 def user_sessions(kept: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per account session (30-minute inactivity gaps by default)."""
-    s = with_sessions(kept, gap_seconds)
-    return s.groupBy("realm", "username", "session_start").agg(
-        F.max("ts").alias("session_end"),
+    parts = session_parts(
+        kept, ACCOUNT, "ts", gap_seconds,
         F.count(F.lit(1)).alias("n_events"),
-        F.countDistinct("event_type").alias("n_types"),
-        decimal_total(F.col("value")).alias("total_value"),
+        F.collect_set("event_type").alias("types"),
+        F.sum(F.col("value").cast("decimal(18,2)")).alias("total"),
+    )
+    return parts.groupBy(*ACCOUNT, "session_start").agg(
+        F.max("last_ts").alias("session_end"),
+        F.sum("n_events").alias("n_events"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("types")))).cast("long").alias("n_types"),
+        F.sum("total").cast("double").alias("total_value"),
     )
 
 
 def report_funnel(kept: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Per day of session start: sessions, viewing sessions, and those downloading or exporting after a view."""
-    s = with_sessions(kept, gap_seconds)
-    mark = F.struct("ts", "event_id")
 
-    def latest(kind: str):
-        return F.max(F.when(F.col("event_type") == kind, mark))
+    def mark(kind: str) -> Column:
+        return F.when(F.col("event_type") == kind, F.struct("ts", "event_id"))
 
-    per = s.groupBy("realm", "username", "session_start").agg(
-        F.min(F.when(F.col("event_type") == "report_view", mark)).alias("first_view"),
-        latest("report_download").alias("last_download"),
-        latest("export_csv").alias("last_export"),
+    parts = session_parts(
+        kept, ACCOUNT, "ts", gap_seconds,
+        F.min(mark("report_view")).alias("first_view"),
+        F.max(mark("report_download")).alias("last_download"),
+        F.max(mark("export_csv")).alias("last_export"),
+    )
+    per = parts.groupBy(*ACCOUNT, "session_start").agg(
+        F.min("first_view").alias("first_view"),
+        F.max("last_download").alias("last_download"),
+        F.max("last_export").alias("last_export"),
     )
     viewing = F.col("first_view").isNotNull()
     return (
@@ -198,21 +202,20 @@ def daily_active_users(kept: DataFrame, first_day=SPAN_START, last_day=dt.date(2
     days = kept.select("realm", "username", "day").distinct()
     nxt = Window.partitionBy(*ACCOUNT).orderBy("day")
     days = days.withColumn("next_day", F.lead("day").over(nxt))
-    starts = days.select("realm", F.col("day").alias("d"), *[F.lit(1).alias(m) for m in widths])
-    deltas = starts
-    for name, width in widths.items():
-        cap = F.date_add("day", width)
-        end_excl = F.when(F.col("next_day").isNull() | (F.col("next_day") > cap), cap).otherwise(F.col("next_day"))
-        deltas = deltas.unionByName(
-            days.select("realm", end_excl.alias("d"), *[F.lit(-1 if m == name else 0).alias(m) for m in widths])
-        )
-    per_day = deltas.groupBy("realm", "d").agg(*[F.sum(m).alias(m) for m in widths])
-    grid = kept.select("realm").distinct().select(
+
+    def change(day: Column, by: dict[str, int]) -> Column:
+        return F.struct(day.alias("d"), *[F.lit(by.get(m, 0)).alias(m) for m in widths])
+
+    end = lambda width: F.least(F.date_add("day", width), F.col("next_day"))
+    changes = [change(F.col("day"), dict.fromkeys(widths, 1)), *[change(end(width), {m: -1}) for m, width in widths.items()]]
+    per_day = days.select("realm", F.inline(F.array(*changes))).groupBy("realm", "d").agg(*[F.sum(m).alias(m) for m in widths])
+    grid = per_day.select("realm").distinct().select(
         "realm", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day")
     )
-    joined = grid.join(
-        per_day, grid["realm"].eqNullSafe(per_day["realm"]) & (grid["day"] == per_day["d"]), "left"
-    ).select(grid["realm"], grid["day"], *[F.coalesce(per_day[m], F.lit(0)).alias(m) for m in widths])
+    per_day = per_day.withColumnRenamed("realm", "r")
+    joined = grid.join(per_day, F.col("realm").eqNullSafe(F.col("r")) & (F.col("day") == F.col("d")), "left").select(
+        "realm", "day", *[F.coalesce(m, F.lit(0)).alias(m) for m in widths]
+    )
     running = Window.partitionBy("realm").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return joined.select("realm", "day", *[F.sum(m).over(running).cast("long").alias(m) for m in widths])
 

@@ -121,8 +121,8 @@ def top_uris(access_log: DataFrame, k: int = 10) -> DataFrame:
 
 def visitor_sessions(access_log: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     """Sessions of (remote_addr, user_agent) visitors separated by gaps over ``gap_seconds``."""
-    d = access_log.select("request_id", "ts", "remote_addr", "user_agent", strip_query(F.col("uri")).alias("path"))
-    s = with_session_start(d, ["remote_addr", "user_agent"], "ts", "request_id", gap_seconds)
+    d = access_log.select("ts", "remote_addr", "user_agent", strip_query(F.col("uri")).alias("path"))
+    s = with_session_start(d, ["remote_addr", "user_agent"], "ts", gap_seconds)
     return s.groupBy("remote_addr", "user_agent", "session_start").agg(
         F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("n_hits"), F.countDistinct("path").alias("n_paths")
     )

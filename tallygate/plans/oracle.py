@@ -6,7 +6,7 @@ both sides over the same tables and compare the rows.
 
 from __future__ import annotations
 
-from tallygate.operators import identity, requests, usage, weblog
+from tallygate.operators import identity, reports, requests, usage, weblog
 
 ORACLE_SQL = {
     "realm_users": identity.REALM_USERS_SQL,
@@ -31,6 +31,8 @@ ORACLE_SQL = {
     "usage_moving_average": usage.USAGE_MOVING_AVERAGE_SQL,
     "user_activity_profile": usage.USER_ACTIVITY_PROFILE_SQL,
     "realm_usage_summary": usage.REALM_USAGE_SUMMARY_SQL,
+    "report_popularity": reports.REPORT_POPULARITY_SQL,
+    "related_reports": reports.RELATED_REPORTS_SQL,
     "late_event_report": usage.LATE_EVENT_REPORT_SQL,
     "duplicate_event_report": usage.DUPLICATE_EVENT_REPORT_SQL,
     "usage_report": usage.USAGE_REPORT_SQL,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygate.operators import access, approx, directory, identity, models, requests, usage, weblog
+from tallygate.operators import access, approx, directory, identity, models, reports, requests, usage, weblog
 from tallygate.sources.ldif import ldif_scan as _ldif_scan
 from tallygate.sources.tables import Tables
 
@@ -202,7 +202,7 @@ def user_activity_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_funnel(spark: SparkSession, base: str) -> DataFrame:
-    return usage.report_funnel(kept_events(spark, base, "session_id"))
+    return usage.report_funnel(kept_events(spark, base))
 
 
 def realm_usage_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -213,6 +213,14 @@ def client_daily_usage(spark: SparkSession, base: str) -> DataFrame:
     return usage.client_daily_usage(kept_events(spark, base, "client_id"), Tables(spark, base).realms)
 
 
+def report_popularity(spark: SparkSession, base: str) -> DataFrame:
+    return reports.report_popularity(reports.report_events(Tables(spark, base).usage_events))
+
+
+def related_reports(spark: SparkSession, base: str) -> DataFrame:
+    return reports.related_reports(reports.report_events(Tables(spark, base).usage_events))
+
+
 def late_event_report(spark: SparkSession, base: str) -> DataFrame:
     return usage.late_event_report(usage.usage_dedup(Tables(spark, base).usage_events, ["ts", "received_at"]))
 
