@@ -51,12 +51,12 @@ def _in_batches(rows: Iterator[tuple], types: list[pa.DataType], names: list[str
 def minhash_sketches(documents: DataFrame, size: int, bands: int, rows: int, seed: int = 11) -> DataFrame:
     """Shingle count, band keys and signature of every document.
 
-    Each of ``bands * rows`` hash functions ``a * x + b`` (modulo 2^64, a odd) gives the least value over the
+    Each of ``bands * rows`` hash functions ``a * x + b`` (modulo 2^32, a odd) gives the least value over the
     document's shingles; a band key hashes ``rows`` of those minima, and the signature keeps a byte of each.
     """
     draw = np.random.default_rng(seed)
-    a = draw.integers(0, 1 << 64, bands * rows, dtype=np.uint64) | np.uint64(1)
-    b = draw.integers(0, 1 << 64, bands * rows, dtype=np.uint64)
+    a = draw.integers(0, 1 << 32, bands * rows, dtype=np.uint32) | np.uint32(1)
+    b = draw.integers(0, 1 << 32, bands * rows, dtype=np.uint32)
     step = 512
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,13 +65,14 @@ def minhash_sketches(documents: DataFrame, size: int, bands: int, rows: int, see
 
         def all_rows():
             for doc_id, whole, check, found in _sets(batches, size):
-                least = np.full(bands * rows, np.iinfo(np.uint64).max, np.uint64)
-                for at in range(0, len(found), step):
-                    hashed = found[at : at + step, None] * a
+                least = np.full(bands * rows, np.iinfo(np.uint32).max, np.uint32)
+                short = (found >> np.uint64(32)).astype(np.uint32)
+                for at in range(0, len(short), step):
+                    hashed = short[at : at + step, None] * a
                     hashed += b
                     np.minimum(least, hashed.min(axis=0), out=least)
-                keys = (tokens.spans(least, each, each + rows) ^ number).view(np.int64) if len(found) else []
-                signature = (least >> np.uint64(8)).astype(np.uint8).tobytes()
+                keys = (tokens.spans(least.astype(np.uint64), each, each + rows) ^ number).view(np.int64) if len(found) else []
+                signature = (least >> np.uint32(8)).astype(np.uint8).tobytes()
                 yield doc_id, int(whole.view(np.int64)), int(check.view(np.int64)), len(found), keys, signature
 
         types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
