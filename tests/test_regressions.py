@@ -105,3 +105,26 @@ def test_client_usage_and_entitlement_gap(spark):
     entitled = spark.createDataFrame([("r", "ann"), ("r", "cat"), ("r", "dan")], "realm string, username string")
     assert {tuple(r)[:4] for r in usage.entitlement_usage_gap(kept, entitled).collect()} == {
         (None, "bob", "used_unentitled", 1), ("r", "cat", "entitled_unused", 1), ("r", "dan", "entitled_unused", 0)}
+
+
+def test_sessions_take_few_shuffles(spark, small_dir):
+    plan = tables.user_sessions(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("Exchange hashpartitioning") <= 4
+
+
+def test_report_funnel_joins_parts_of_a_session(spark):
+    """A session over several stretches of the gap's length; a gap of exactly 30 minutes continues it."""
+    at = lambda minute: dt.datetime(2024, 1, 5, 8) + dt.timedelta(minutes=minute)
+    rows = [(1, at(0), at(0), None, "ann", "report_view", None), (2, at(30), at(30), None, "ann", "login", None),
+            (3, at(59), at(59), None, "ann", "export_csv", None), (4, at(90), at(90), None, "ann", "report_download", None),
+            (5, at(0), at(0), "r", "ann", "export_csv", None), (6, at(1), at(1), "r", "ann", "report_view", None)]
+    kept = usage.kept_events(events(spark, rows))
+    assert [tuple(r)[1:] for r in usage.report_funnel(kept).collect()] == [(3, 2, 0, 1, 0.0)]
+
+
+def test_usage_spike_after_four_quiet_weeks(spark):
+    day = lambda d: dt.datetime(2024, 1, 1, 8) + dt.timedelta(days=d)
+    counts = {**{d: 1 for d in range(28)}, 28: 25, 29: 19}  # 19 events are too few for a spike
+    rows = [(100 * d + i, day(d), day(d), None, "ann", "login", None) for d, n in counts.items() for i in range(n)]
+    got = usage.usage_spikes(usage.kept_events(events(spark, rows))).collect()
+    assert [(r.day, r.n_events, r.mean_28d, r.std_28d) for r in got] == [(day(28).date(), 25, 1.0, 0.0)]
