@@ -22,7 +22,11 @@ PATTERNS = {
     "card": r"\d(?:[ -]?\d){12,18}",
 }
 DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy")
-ANY = "(?<![A-Za-z0-9])(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")(?![A-Za-z0-9])"
+BEFORE, AFTER = "(?<![A-Za-z0-9])", "(?![A-Za-z0-9])"
+ANY = f"{BEFORE}(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + f"){AFTER}"
+NO_CARD = f"{BEFORE}(?:" + "|".join(f"(?:{p})" for kind, p in PATTERNS.items() if kind != "card")
+# The usual ways to print a card number: in one piece, in fours, or as 4-6-5 and 4-6-4.
+CARD_GROUPS = r"^(?:\d+|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{1,3})?|\d{4}([ -])\d{6}\2\d{4,5})$"
 
 
 def permute(places: Column, key: Column) -> Column:
@@ -60,14 +64,48 @@ def permute_text(text: Column, alphabets: list[str], key: Column) -> Column:
     return F.array_join(F.zip_with(chars, permute(places, key), written), "")
 
 
+def _plain(number: Column) -> Column:
+    return F.regexp_replace(number, "[ -]", "")
+
+
+def _card_numbers(text: Column) -> Column:
+    """Every stretch of whole digit groups that passes the Luhn check, whatever numbers stand beside it."""
+    starts = F.regexp_extract_all(text, F.lit(f"{BEFORE}(?=({PATTERNS['card']}){AFTER})"), F.lit(1))
+    heads = lambda s: F.filter(
+        F.transform(F.sequence(F.lit(13), F.length(s)), lambda n: F.when(
+            F.substring(s, n, F.lit(2)).rlike(r"^\d(?:[ -]|$)"), F.substring(s, F.lit(1), n)
+        )),
+        lambda x: (F.length(_plain(x)) >= 13) & F.call_function("luhn_check", _plain(x)),
+    )
+    return F.array_distinct(F.flatten(F.transform(starts, heads)))
+
+
+def _personal_values(text: Column) -> Column:
+    """The pattern ``ANY`` with the card numbers of this text in place of the general one.
+
+    Longer numbers come first.  One in unusual groups gives way to a usual one that begins inside it, since a
+    number beside a card can pass the check together with a part of it by chance.
+    """
+
+    def pattern(numbers: Column) -> Column:
+        usual = F.array_join(F.filter(numbers, lambda x: x.rlike(CARD_GROUPS)), "|")
+        inside = lambda x, u: F.concat(
+            F.lit(r"(?!\d(?:[ -]?\d){0,"), (F.length(_plain(x)) - 2).cast("string"), F.lit("}[ -](?:"), u, F.lit(f"){AFTER})"), x
+        )
+        choice = lambda u: F.transform(numbers, lambda x: F.when(x.rlike(CARD_GROUPS) | (u == ""), x).otherwise(inside(x, u)))
+        return F.concat(F.lit(NO_CARD), F.when(F.size(numbers) > 0, F.concat(F.lit("|"), F.array_join(let(usual, choice), "|"))).otherwise(""), F.lit(f"){AFTER}"))
+
+    longest_first = lambda a, b: F.length(b) - F.length(a)
+    return let(F.array_sort(_card_numbers(text), longest_first), pattern)
+
+
 def _card(number: Column, key: Column) -> Column:
     """Permute all digits but the last, and set that one so that the Luhn check holds again."""
-    plain = lambda x: F.regexp_replace(x, "[ -]", "")
     body = permute_text(F.substring(number, F.lit(1), F.length(number) - 1), [DIGITS], key)
     closed = lambda b: F.get(F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(b, d.cast("string"))), lambda x: F.call_function("luhn_check", plain(x))
+        F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(b, d.cast("string"))), lambda x: F.call_function("luhn_check", _plain(x))
     ), 0)
-    return F.when(F.call_function("luhn_check", plain(number)), let(body, closed)).otherwise(number)
+    return F.when(F.call_function("luhn_check", _plain(number)), let(body, closed)).otherwise(number)
 
 
 def _date(text: Column, key: Column) -> Column:
@@ -111,15 +149,15 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
 
     Found are e-mail addresses (the part before @ changes), international phone numbers (the country code
     stays), IPv4 addresses, dates from 1900 to 2099 that exist, hexadecimal secrets of 32 to 128 digits, and card
-    numbers that pass the Luhn check (and still do).  A value always becomes the same pseudonym under one
+    numbers that pass the Luhn check (and still do), also between other numbers.  A value always becomes the same pseudonym under one
     ``key``, in every document, so links survive; whoever has the key can undo it.  Everything else in the
     text stays as it is.  A null text stays null.
 
     Returns doc_id, text and n_replaced, the number of values that were changed.
     """
-    parts = F.struct(
-        F.split("text", ANY).alias("pieces"),
-        F.transform(F.regexp_extract_all("text", F.lit(f"({ANY})"), F.lit(0)), lambda m: F.struct(
+    parts = lambda pattern: F.struct(
+        F.split("text", pattern).alias("pieces"),
+        F.transform(F.regexp_extract_all("text", pattern, F.lit(0)), lambda m: F.struct(
             m.alias("old"), _pseudonym(m, key).value.alias("new")
         )).alias("found"),
     )
@@ -130,5 +168,5 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
         F.size(F.filter(p.found, lambda m: m.old != m.new)).cast("long").alias("n_replaced"),
     )
     untouched = F.struct(F.col("text"), F.lit(0).cast("long").alias("n_replaced"))
-    done = F.when(F.col("text").rlike(ANY), let(parts, joined)).otherwise(untouched)
+    done = F.when(F.col("text").rlike(ANY), let(let(_personal_values(F.col("text")), parts), joined)).otherwise(untouched)
     return documents.select("doc_id", done.alias("done")).select("doc_id", "done.*")
