@@ -17,24 +17,31 @@ or a huge group record is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygate.functions.scan import scan_markers
 
 
 def ldif_lines_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read LDIF text files into ``(file, line_no, line)`` rows.
+    """Read LDIF text files in ``paths`` and the folders below into ``(file, line_no, line)`` rows.
 
-    Each file is read whole and split into lines, so parallelism comes from
-    the number of files; split very large dumps into several files.
+    Spark splits a large file among many tasks.  Each of them counts its own lines; how many lines the
+    splits before it hold comes from a table with one row per split, so no line is shuffled to be numbered.
     """
-    raw = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("text")
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = reader.text(paths).select(
+        path.alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"),
     )
-    return raw.select(
-        "file", F.posexplode(F.split(F.regexp_replace("text", "\n$", ""), "\n")).alias("pos", "line")
-    ).select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        lines.groupBy("file", "split").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+        .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    )
+    line_no = F.col("before") + F.col("at") - F.col("first") + 1
+    return lines.join(splits, ["file", "split"]).select("file", line_no.alias("line_no"), "line")
 
 
 def _decode_value(rest: Column) -> Column:
