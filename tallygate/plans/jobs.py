@@ -16,18 +16,19 @@ table passes through the driver.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygate.functions.dn import dn_key
+from tallygate.functions.text import decimal_total
 from tallygate.operators import directory, usage
 from tallygate.plans import tables
 from tallygate.session import job_folder, stored_table
+from tallygate.sources.account_folders import FORMATS, read_account_folders, write_account_folders
 from tallygate.sources.tables import Tables, read_table
 
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 
 def output_folder(spark: SparkSession, job: str, base: str) -> str:
     """The folder one job writes for one input folder."""
@@ -35,17 +36,19 @@ def output_folder(spark: SparkSession, job: str, base: str) -> str:
     return f"{job_folder(spark, job)}/{tag}"
 
 
-def write_replace(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as parquet at ``path``, replacing the whole table."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def write_replace(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as parquet at ``path``, replacing the whole table, and return the stored rows."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
+def write_days(df: DataFrame, path: str, column: str = "day") -> DataFrame:
+    """Write a day-partitioned table, replacing only the days present in ``df``, and return all stored rows.
 
-def write_days(df: DataFrame, path: str, column: str = "day") -> None:
-    """Write a day-partitioned table, replacing only the days present in ``df``."""
+    The schema is given, not inferred, so a table that has no rows yet can be read too.
+    """
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def row_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
@@ -214,8 +217,7 @@ def request_audit_rows(spark: SparkSession, base: str) -> DataFrame:
 def write_request_audit(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Write the request audit partitioned by day; a rerun replaces only the days it writes."""
     path = f"{out}/request_audit"
-    write_days(request_audit_rows(spark, base), path)
-    return spark.read.parquet(path).select(*REQUEST_AUDIT_COLUMNS)
+    return write_days(request_audit_rows(spark, base), path)
 
 
 def request_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -240,8 +242,7 @@ def web_log_audit_rows(spark: SparkSession, base: str) -> DataFrame:
 def write_web_log_audit(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Write the access-log audit partitioned by day; a rerun replaces only the days it writes."""
     path = f"{out}/web_log_audit"
-    write_days(web_log_audit_rows(spark, base), path)
-    return spark.read.parquet(path).select(*WEB_LOG_AUDIT_COLUMNS)
+    return write_days(web_log_audit_rows(spark, base), path)
 
 
 def web_log_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -275,7 +276,7 @@ def ingest_usage(events: DataFrame, out: str, span_start=usage.SPAN_START, span_
     # table, and both appends are single Spark jobs that commit atomically.
     rejected.write.mode("append").parquet(quarantine_path)
     kept.write.mode("append").partitionBy("day").parquet(kept_path)
-    return spark.read.parquet(kept_path).select(*KEPT_COLUMNS)
+    return spark.read.schema(kept.schema).parquet(kept_path).select(*KEPT_COLUMNS)
 
 
 def _written_ids(spark: SparkSession, paths: list[str]) -> DataFrame | None:
@@ -298,31 +299,45 @@ REPORT_COLUMNS = ["realm", "username", "period_start", "event_type", "n_events",
 def deliver_daily_reports(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Ingest events, refresh entitlement, write the daily report and one CSV folder per account.
 
-    The per-account export is a single partitioned CSV write: rows are
-    repartitioned by account so each account's folder is written by one
-    task as one file.  A report row set per account is bounded (days times
-    event types), so even an account holding most events yields a small file.
-    Timestamps keep microseconds; no token or password column is selected.
+    The per-account export is one partitioned CSV write, see ``sources.account_folders``.  A report row set per
+    account is bounded (days times event types), so even an account holding most events yields a small file.
     """
     kept = ingest_usage(Tables(spark, base).usage_events, f"{out}/ingest")
     entitled = refresh_entitlement(spark, base, f"{out}/entitlement")
-    report_path = f"{out}/report"
-    write_replace(usage.usage_report(kept, entitled, "day").select(*REPORT_COLUMNS), report_path)
-    report = spark.read.parquet(report_path)
-    (
-        report.withColumn("account_realm", F.col("realm")).withColumn("account_username", F.col("username"))
-        .repartition("account_realm", "account_username")
-        .write.mode("overwrite").partitionBy("account_realm", "account_username")
-        .option("header", True).option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
-        .csv(f"{out}/by_account")
-    )
-    return report.select(*REPORT_COLUMNS)
+    report = write_replace(usage.usage_report(kept, entitled, "day").select(*REPORT_COLUMNS), f"{out}/report")
+    write_account_folders(report, f"{out}/by_account", "csv")
+    return report
 
 
 def daily_usage_reports(spark: SparkSession, base: str) -> DataFrame:
     return deliver_daily_reports(spark, base, output_folder(spark, "daily_usage_reports", base))
 
 
+def deliver_reports(report: DataFrame, out: str, formats: tuple[str, ...] = tuple(FORMATS)) -> DataFrame:
+    """Deliver a usage report to one folder per account in each of ``formats``, and list what was delivered.
+
+    The report is stored first, so all formats hold the same rows.  A later run replaces the delivery: accounts
+    that are no longer in the report have no folder any more.  The list is read back from the delivered
+    files: (format, realm, username, n_rows, n_events, total_value, first_ts, last_ts).
+    """
+    stored = write_replace(report.select(*REPORT_COLUMNS), f"{out}/report")
+    lists = []
+    for kind in formats:
+        path = f"{out}/{kind}"
+        write_account_folders(stored, path, kind)
+        delivered = read_account_folders(report.sparkSession, path, kind, stored.schema)
+        lists.append(delivered.groupBy(F.lit(kind).alias("format"), "realm", "username").agg(
+            F.count("*").alias("n_rows"), F.sum("n_events").alias("n_events"), decimal_total(F.col("total_value")).alias("total_value"),
+            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        ))
+    return reduce(DataFrame.unionByName, lists)
+
+
+def report_export(spark: SparkSession, base: str) -> DataFrame:
+    """The daily usage report of every entitled account, delivered as CSV, JSON and Parquet."""
+    return deliver_reports(tables.usage_report(spark, base), output_folder(spark, "report_export", base))
+
+
 # --------------------------------------------------- versioned account history
 TRACKED = ["enabled", "email", "roles"]
 HISTORY_COLUMNS = ["realm", "username", "valid_from", "valid_to", "is_current", *TRACKED]
