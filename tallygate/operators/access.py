@@ -23,6 +23,8 @@ from tallygate.operators.identity import (
 )
 
 ACCOUNT = ["realm", "username"]
+# Tasks among which the requests of one account are shared.
+SPREAD = 16
 
 
 def directory_identities(people: DataFrame, realm: str = DIRECTORY_REALM) -> DataFrame:
@@ -278,19 +280,24 @@ def export_snapshot_diff(exported_users: DataFrame) -> DataFrame:
     return j.select("export_date", *ACCOUNT, change.alias("change")).filter(F.col("change").isNotNull())
 
 
-def entitlement_changes(exported_users: DataFrame, realms: DataFrame) -> DataFrame:
-    """Accounts that gained or lost report entitlement between consecutive exports."""
-    acc = export_accounts(exported_users)
-    users = acc.join(realms.select("realm", F.col("enabled").alias("realm_enabled")), "realm", "left").select(
+def entitled_by_export(accounts: DataFrame, realms: DataFrame) -> DataFrame:
+    """(export_date, realm, username) of the accounts entitled to reports in each export, from ``export_accounts`` rows."""
+    users = accounts.join(realms.select("realm", F.col("enabled").alias("realm_enabled")), "realm", "left").select(
         "export_date", *ACCOUNT, "realm_enabled", "enabled", F.col("realmRoles").alias("roles")
     )
     defining = realms.select("realm", F.explode("roles.realm.name").alias("role")).filter(F.col("role") == REPORT_ROLE).select("realm").distinct()
-    ent = (
+    return (
         users.filter(is_active(F.col("enabled"), F.col("realm_enabled")))
         .filter(F.coalesce(F.array_contains("roles", REPORT_ROLE), F.lit(False)))
         .join(defining, "realm", "left_semi")
         .select("export_date", *ACCOUNT)
     )
+
+
+def entitlement_changes(exported_users: DataFrame, realms: DataFrame) -> DataFrame:
+    """Accounts that gained or lost report entitlement between consecutive exports."""
+    acc = export_accounts(exported_users)
+    ent = entitled_by_export(acc, realms)
     pairs = export_pairs(acc)
     later = ent.join(F.broadcast(pairs), "export_date").withColumn("in_l", F.lit(True)).drop("prev_date")
     earlier = ent.withColumnRenamed("export_date", "prev_date").join(F.broadcast(pairs), "prev_date").withColumn("in_e", F.lit(True)).drop("prev_date")
@@ -299,6 +306,46 @@ def entitlement_changes(exported_users: DataFrame, realms: DataFrame) -> DataFra
     return j.select("export_date", *ACCOUNT, change.alias("change")).filter(F.col("change").isNotNull())
 
 
+def served_without_entitlement(requests: DataFrame, exported_users: DataFrame, realms: DataFrame) -> DataFrame:
+    """Report requests answered with success although the account was not entitled at that time.
+
+    The export in force is the latest one dated no later than the request, or the first one for earlier requests.
+    An account's entitled exports travel as one short list of dates, so each request meets one row, not one
+    per export.  Lists are repeated under ``SPREAD`` numbers, of which each request draws one, so that the
+    requests of one busy account are shared among as many tasks.
+    """
+    day = F.to_date("exported_at")
+    exports = exported_users.agg(F.array_sort(F.collect_set(day)).alias("exports"))
+    entitled = (
+        entitled_by_export(export_accounts(exported_users), realms).groupBy(*ACCOUNT)
+        .agg(F.collect_set("export_date").alias("entitled"))
+        .withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    )
+    asked = F.to_date("ts")
+    in_force = F.coalesce(F.array_max(F.filter("exports", lambda d: d <= asked)), F.get("exports", F.lit(0)))
+    served = (
+        requests.filter(F.col("status").between(200, 299)).select("request_id", "ts", *ACCOUNT, "client_id", "status")
+        .crossJoin(F.broadcast(exports)).withColumn("export_date", in_force).drop("exports")
+        .withColumn("spread", F.pmod(F.xxhash64("request_id"), F.lit(SPREAD)).cast("int"))
+    )
+    return (
+        served.join(entitled, [*ACCOUNT, "spread"], "left")
+        .filter(~F.coalesce(F.array_contains("entitled", F.col("export_date")), F.lit(False)))
+        .select(
+            "request_id", "ts", *ACCOUNT, "client_id", "status", "export_date",
+            F.array_max(F.filter("entitled", lambda d: d < F.col("export_date"))).alias("last_entitled"),
+        )
+    )
+
+
+def deleted_accounts(exported_users: DataFrame) -> DataFrame:
+    """(realm, username) of accounts that some export holds and the latest one does not."""
+    day = F.to_date("exported_at")
+    latest = exported_users.agg(F.max(day).alias("latest"))
+    seen = exported_users.groupBy(*ACCOUNT).agg(F.max(day).alias("last_day"))
+    return seen.join(F.broadcast(latest), F.col("last_day") < F.col("latest")).select(*ACCOUNT)
+
+
 def realm_summary(realms, users, active, entitled, clients, dedup) -> DataFrame:
     """One line per realm: accounts, active, entitled, clients, events and value."""
 
@@ -381,3 +428,20 @@ def orphan_usage(events: DataFrame, exported_users: DataFrame) -> DataFrame:
 
 def realm_entitlement(users: DataFrame, realms: DataFrame) -> DataFrame:
     return report_entitlement(users, realms)
+
+
+# Reference SQL (DuckDB dialect) over the input tables.
+SERVED_WITHOUT_ENTITLEMENT_SQL = """
+WITH e AS (SELECT *, CAST(exported_at AS DATE) AS d FROM exported_users),
+acc AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY d, realm, username ORDER BY exported_at DESC, id) = 1),
+ent AS (
+  SELECT a.d, a.realm, a.username FROM acc a JOIN realms r ON r.realm = a.realm
+  WHERE a.enabled AND r.enabled AND list_contains(a.realmRoles, 'prothetic_user')
+    AND list_contains([x.name FOR x IN r.roles.realm], 'prothetic_user')),
+served AS (
+  SELECT *, coalesce((SELECT max(d) FROM e WHERE d <= CAST(q.ts AS DATE)), (SELECT min(d) FROM e)) AS export_date
+  FROM report_requests q WHERE status BETWEEN 200 AND 299)
+SELECT s.request_id, s.ts, s.realm, s.username, s.client_id, s.status, s.export_date, max(ent.d) AS last_entitled
+FROM served s LEFT JOIN ent ON ent.realm = s.realm AND ent.username = s.username AND ent.d <= s.export_date
+GROUP BY ALL HAVING coalesce(max(ent.d) < s.export_date, true)
+"""

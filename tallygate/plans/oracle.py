@@ -6,7 +6,7 @@ both sides over the same tables and compare the rows.
 
 from __future__ import annotations
 
-from tallygate.operators import identity, reports, requests, usage, weblog
+from tallygate.operators import access, identity, reports, requests, usage, weblog
 
 ORACLE_SQL = {
     "realm_users": identity.REALM_USERS_SQL,
@@ -19,6 +19,7 @@ ORACLE_SQL = {
     "request_outcome": requests.REQUEST_OUTCOME_SQL,
     "client_allowlist": requests.CLIENT_ALLOWLIST_SQL,
     "request_authorization": requests.REQUEST_AUTHORIZATION_SQL,
+    "served_without_entitlement": access.SERVED_WITHOUT_ENTITLEMENT_SQL,
     "request_error_rates": requests.REQUEST_ERROR_RATES_SQL,
     "token_reuse": requests.TOKEN_REUSE_SQL,
     "failed_auth_bursts": requests.FAILED_AUTH_BURSTS_SQL,

@@ -301,6 +301,11 @@ def request_authorization(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def served_without_entitlement(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return access.served_without_entitlement(t.report_requests, t.exported_users, t.realms)
+
+
 def client_allowlist(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return requests.client_allowlist(t.report_requests, identity.realm_clients(t.realms))
