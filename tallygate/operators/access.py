@@ -15,6 +15,7 @@ from tallygate.functions.text import decimal_total, email_norm, field_norm
 from tallygate.session import checkpoint_root
 from tallygate.operators.identity import (
     DIRECTORY_REALM,
+    LATEST_ACCOUNTS_SQL,
     REPORT_ROLE,
     export_accounts,
     is_active,
@@ -138,29 +139,33 @@ def shared_credentials(holders: DataFrame, realm: str = DIRECTORY_REALM) -> Data
     )
 
 
+def _relabel(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round of ``connected_components``: (node, label, changed)."""
+    tops = labels.select(F.col("node").alias("label"), F.col("label").alias("top"))
+    known = labels.select("node", "label").join(tops, "label")
+    near = links.join(known.select(F.col("node").alias("b"), "top"), "b").groupBy(F.col("a").alias("node")).agg(F.min("top").alias("near"))
+    found = known.join(near, "node")
+    own = found.select("node", F.least("top", "near").alias("new"), F.col("label").alias("old"))
+    passed_on = found.select(F.col("label").alias("node"), F.col("near").alias("new"), F.lit(None).cast("string").alias("old"))
+    best = own.unionByName(passed_on).groupBy("node").agg(F.min("new").alias("label"), F.max("old").alias("old"))
+    return best.select("node", F.least("label", "old").alias("label"), (F.col("label") < F.col("old")).alias("changed"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the least node id of its component.
 
-    ``edges`` has string columns (a, b).  Labels propagate by repeated
-    min-over-neighbours joins until nothing changes; each round is
-    checkpointed to the session's checkpoint folder so lineage stays short.
-    The driver only learns whether a round changed anything.
+    ``edges`` has string columns (a, b).  In each round a node takes the least label that its neighbours' labels have
+    themselves, and passes it on to the node it was labelled with.  Labels so travel twice as far each
+    round, and a chain of n nodes ends after about log(n) rounds.  Each round is checkpointed to the session's
+    checkpoint folder; the driver only learns whether it changed anything.
     """
     checkpoint_root(edges.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.select("node", F.least("label", "node").alias("label")).checkpoint()
+    links = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    labels = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")).select("node", F.least("label", "node").alias("label")).checkpoint()
     while True:
-        proposed = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("nl"))
-        nxt = labels.join(proposed.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("changed")
-        ).checkpoint()
-        if nxt.filter("changed").isEmpty():
-            labels = nxt.select("node", "label")
-            break
-        labels = nxt.select("node", "label")
-    return labels
+        labels = _relabel(links, labels).checkpoint()
+        if labels.filter("changed").isEmpty():
+            return labels.select("node", "label")
 
 
 def identity_clusters(accounts: DataFrame, people: DataFrame, realm: str = DIRECTORY_REALM) -> DataFrame:
@@ -431,6 +436,91 @@ def realm_entitlement(users: DataFrame, realms: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over the input tables.
+EXPORTS_SQL = """
+e AS (SELECT *, CAST(exported_at AS DATE) AS day FROM exported_users),
+one AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY day, realm, username ORDER BY exported_at DESC, id) = 1),
+steps AS (SELECT day, lag(day) OVER (ORDER BY day) AS before FROM (SELECT DISTINCT day FROM e))
+"""
+
+EXPORT_SNAPSHOT_DIFF_SQL = f"""
+WITH {EXPORTS_SQL},
+state AS (
+  SELECT day, realm, username, enabled, email,
+         list_sort(list_distinct(coalesce(list_filter(realmRoles, lambda r: r IS NOT NULL), []))) AS roles FROM one),
+now_ AS (SELECT s.*, before FROM state s JOIN steps USING (day) WHERE before IS NOT NULL),
+old_ AS (SELECT s.* EXCLUDE (day), t.day AS next_day FROM state s JOIN steps t ON t.before = s.day)
+SELECT coalesce(n.day, o.next_day) AS export_date, coalesce(n.realm, o.realm) AS realm, coalesce(n.username, o.username) AS username,
+       CASE WHEN o.realm IS NULL THEN 'added' WHEN n.realm IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM now_ n FULL JOIN old_ o ON n.day = o.next_day AND n.realm = o.realm AND n.username = o.username
+WHERE o.realm IS NULL OR n.realm IS NULL OR n.enabled IS DISTINCT FROM o.enabled OR n.email IS DISTINCT FROM o.email OR n.roles <> o.roles
+"""
+
+ENTITLEMENT_CHANGES_SQL = f"""
+WITH {EXPORTS_SQL},
+ent AS (
+  SELECT a.day, a.realm, a.username FROM one a JOIN realms r ON r.realm = a.realm
+  WHERE a.enabled AND r.enabled AND list_contains(a.realmRoles, 'prothetic_user')
+    AND list_contains([x.name FOR x IN r.roles.realm], 'prothetic_user'))
+SELECT day AS export_date, realm, username, 'gained' AS change FROM ent JOIN steps USING (day)
+WHERE before IS NOT NULL AND (before, realm, username) NOT IN (SELECT day, realm, username FROM ent)
+UNION ALL
+SELECT t.day, realm, username, 'lost' FROM ent JOIN steps t ON t.before = ent.day
+WHERE (t.day, realm, username) NOT IN (SELECT day, realm, username FROM ent)
+"""
+
+CREDENTIAL_HYGIENE_SQL = f"""
+WITH {LATEST_ACCOUNTS_SQL},
+c AS (SELECT realm, username, unnest(credentials) AS c FROM acc),
+held AS (SELECT DISTINCT realm, username, c.value AS value FROM c WHERE c.type = 'password' AND c.value IS NOT NULL),
+shared AS (SELECT realm, value FROM held GROUP BY ALL HAVING count(*) > 1)
+SELECT realm, username, CAST(coalesce(len(credentials), 0) AS INTEGER) AS n_credentials,
+       (realm, username) IN (SELECT realm, username FROM held) AS has_password,
+       (realm, username) IN (SELECT realm, username FROM c WHERE c.type = 'password' AND c.temporary) AS temporary_password,
+       (realm, username) IN (SELECT realm, username FROM held JOIN shared USING (realm, value)) AS shared_password,
+       coalesce(len(credentials), 0) = 0 AS no_credentials
+FROM acc
+"""
+
+DUPLICATE_ACCOUNTS_SQL = f"""
+WITH {LATEST_ACCOUNTS_SQL},
+n AS (SELECT realm, username, lower(nfc_normalize(trim(email))) AS email_norm FROM acc)
+SELECT *, count(*) OVER (PARTITION BY email_norm) AS n_accounts FROM n WHERE email_norm <> ''
+QUALIFY n_accounts > 1
+"""
+
+REALM_SUMMARY_SQL = f"""
+WITH {LATEST_ACCOUNTS_SQL},
+dedup AS (SELECT DISTINCT ON (event_id) * FROM usage_events ORDER BY event_id, received_at),
+a AS (
+  SELECT a.*, coalesce(a.enabled AND r.enabled, false) AS active FROM acc a JOIN realms r ON r.realm = a.realm)
+SELECT r.realm, coalesce(r.enabled, false) AS enabled,
+       (SELECT count(*) FROM a WHERE a.realm = r.realm) AS n_accounts,
+       (SELECT count(*) FROM a WHERE a.realm = r.realm AND active) AS n_active,
+       (SELECT count(*) FROM a WHERE a.realm = r.realm AND active AND list_contains(realmRoles, 'prothetic_user')
+         AND (a.realm, 'prothetic_user') IN (SELECT realm, role FROM defined)) AS n_entitled,
+       (SELECT count(DISTINCT c.clientId) FROM (SELECT realm, unnest(clients) AS c FROM realms) x WHERE x.realm = r.realm) AS n_clients,
+       (SELECT count(*) FROM dedup d WHERE d.realm = r.realm) AS n_events,
+       (SELECT CAST(coalesce(sum(CAST(value AS DECIMAL(18, 2))), 0) AS DOUBLE) FROM dedup d WHERE d.realm = r.realm) AS total_value
+FROM realms r
+"""
+
+DORMANT_ACCOUNTS_SQL = f"""
+WITH {LATEST_ACCOUNTS_SQL},
+active AS (SELECT a.realm, a.username FROM acc a JOIN realms r ON r.realm = a.realm WHERE a.enabled AND r.enabled),
+last_ AS (SELECT realm, username, max(ts) AS last_ts FROM usage_events WHERE ts <= (SELECT max(received_at) FROM usage_events) GROUP BY ALL)
+SELECT a.realm, a.username, l.last_ts FROM active a LEFT JOIN last_ l ON l.realm = a.realm AND l.username = a.username
+WHERE coalesce(l.last_ts < (SELECT max(received_at) FROM usage_events) - INTERVAL 30 DAY, true)
+"""
+
+ORPHAN_USAGE_SQL = """
+SELECT u.realm, u.username, count(DISTINCT event_id) AS n_events, min(ts) AS first_ts, max(ts) AS last_ts,
+       EXISTS (SELECT 1 FROM exported_users e WHERE lower(trim(e.realm)) = lower(trim(u.realm))
+                 AND lower(trim(e.username)) = lower(trim(u.username))) AS close_match
+FROM usage_events u
+WHERE u.username IS NOT NULL AND NOT EXISTS (SELECT 1 FROM exported_users e WHERE e.realm = u.realm AND e.username = u.username)
+GROUP BY u.realm, u.username
+"""
+
 SERVED_WITHOUT_ENTITLEMENT_SQL = """
 WITH e AS (SELECT *, CAST(exported_at AS DATE) AS d FROM exported_users),
 acc AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY d, realm, username ORDER BY exported_at DESC, id) = 1),

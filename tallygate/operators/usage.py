@@ -542,3 +542,21 @@ def merge_totals(old: DataFrame | None, add: DataFrame, key: list[str]) -> DataF
         if c in add.columns:
             cols.append(pick(f"o.{c}", f"a.{c}").alias(c))
     return j.select(*keys, *cols)
+
+ROLE_USAGE_MATRIX_SQL = f"""
+WITH {KEPT_SQL}, {LATEST_ACCOUNTS_SQL},
+held AS (SELECT DISTINCT g.* FROM (SELECT realm, username, unnest(realmRoles) AS role FROM acc) g JOIN defined USING (realm, role))
+SELECT coalesce(role, '(none)') AS role, event_type, count(*) AS n_events, count(DISTINCT (k.realm, k.username)) AS n_accounts
+FROM kept k LEFT JOIN held h ON h.realm = k.realm AND h.username = k.username GROUP BY ALL
+"""
+
+USAGE_TREND_FORECAST_SQL = f"""
+WITH {KEPT_SQL},
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) t(d)),
+counts AS (
+  SELECT r.realm, d.day - DATE '2024-01-01' AS t, (SELECT count(*) FROM kept k WHERE k.realm = r.realm AND k.day = d.day) AS n
+  FROM (SELECT DISTINCT realm FROM kept WHERE realm IS NOT NULL) r, days d),
+fit AS (SELECT realm, regr_slope(n, t) AS slope, regr_intercept(n, t) AS intercept FROM counts GROUP BY realm)
+SELECT realm, CAST(d AS DATE) AS day, intercept + slope * (CAST(d AS DATE) - DATE '2024-01-01') AS forecast, slope, intercept
+FROM fit, range(DATE '2024-04-01', DATE '2024-04-15', INTERVAL 1 DAY) t(d)
+"""

@@ -6,7 +6,7 @@ both sides over the same tables and compare the rows.
 
 from __future__ import annotations
 
-from tallygate.operators import access, identity, reports, requests, usage, weblog
+from tallygate.operators import access, approx, identity, reports, requests, usage, weblog
 
 ORACLE_SQL = {
     "realm_users": identity.REALM_USERS_SQL,
@@ -19,6 +19,17 @@ ORACLE_SQL = {
     "request_outcome": requests.REQUEST_OUTCOME_SQL,
     "client_allowlist": requests.CLIENT_ALLOWLIST_SQL,
     "request_authorization": requests.REQUEST_AUTHORIZATION_SQL,
+    "export_snapshot_diff": access.EXPORT_SNAPSHOT_DIFF_SQL,
+    "entitlement_changes": access.ENTITLEMENT_CHANGES_SQL,
+    "credential_hygiene": access.CREDENTIAL_HYGIENE_SQL,
+    "duplicate_accounts": access.DUPLICATE_ACCOUNTS_SQL,
+    "realm_summary": access.REALM_SUMMARY_SQL,
+    "dormant_accounts": access.DORMANT_ACCOUNTS_SQL,
+    "orphan_usage": access.ORPHAN_USAGE_SQL,
+    "role_usage_matrix": usage.ROLE_USAGE_MATRIX_SQL,
+    "usage_trend_forecast": usage.USAGE_TREND_FORECAST_SQL,
+    "props_extraction": approx.PROPS_EXTRACTION_SQL,
+    "props_key_profile": approx.PROPS_KEY_PROFILE_SQL,
     "served_without_entitlement": access.SERVED_WITHOUT_ENTITLEMENT_SQL,
     "request_error_rates": requests.REQUEST_ERROR_RATES_SQL,
     "token_reuse": requests.TOKEN_REUSE_SQL,

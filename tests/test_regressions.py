@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import time
 
 import pytest
@@ -33,6 +34,19 @@ def test_closure_and_components_follow_a_chain_to_its_end(spark):
     assert {r.label for r in access.connected_components(edges).collect()} == {"n0"}
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch, shuffled):
+    names = [f"n{i:04}" for i in range(1000)]
+    if shuffled:
+        random.Random(1).shuffle(names)
+    rounds, relabel = [], access._relabel
+    monkeypatch.setattr(access, "_relabel", lambda *args: rounds.append(1) or relabel(*args))
+    edges = spark.createDataFrame([*zip(names, names[1:]), ("x", "y"), ("z", "z")], "a string, b string")
+    got = {r.node: r.label for r in access.connected_components(edges).collect()}
+    assert got == dict.fromkeys(names, "n0000") | {"x": "x", "y": "x", "z": "z"}
+    assert len(rounds) <= 15
+
+
 def test_ranks_are_gapless_over_many_partitions(spark):
     rows = spark.range(60_000).select((F.col("id") % 900).alias("hits"), F.concat(F.lit("x" * 60), "id").alias("path"))
     ranked = global_row_number(rows.repartition(23), [F.col("hits").desc(), F.col("path")], "rank").toPandas()
