@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType
 
 from tallygate.llm import tokens
 from tallygate.llm.components import bucket_components
-from tallygate.llm.storage import saved
+from tallygate.llm.storage import saved, settled
 
 _SKETCH = "doc_id long, class_hi long, class_lo long, n_shingles long, bands array<long>, signature binary"
 
@@ -99,6 +99,46 @@ def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left == right).mean(axis=1))
 
 
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (u, v) whose full sets overlap by at least ``percent`` of their union."""
+    u, v = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "uv")
+    size = F.size("set_u") + F.size("set_v")
+    both = pairs.join(u, "u").join(v, "v").select("u", "v", size.alias("size"), F.size(F.array_intersect("set_u", "set_v")).alias("n"))
+    return both.where(f"100 * n >= {percent} * (size - n)").select("u", "v")
+
+
+def rare_part_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (u, v) of different groups that can still overlap by ``percent``, found by their rarest shingles.
+
+    ``rows`` has id, label (its group) and outside; a pair needs one row that is outside.  With the shingles of all sets in
+    one order, the rarest first, the first common shingle of a pair stands so early in both sets that enough others
+    can follow.  So only the first fifth or so of each set is joined, and places too late rule a pair out at once.
+    Shingles that no other row has only move the places of the others.
+    """
+    parts = rows.join(sets.withColumnRenamed("doc_id", "id"), "id").select(
+        "id", "label", "outside", F.size("shingles").alias("size"), F.explode("shingles").alias("part")
+    )
+    counts = parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = parts.join(counts, "part").groupBy("id", "label", "outside", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "part"))).alias("parts")
+    )
+    placed = saved(
+        ordered.select("id", "label", "outside", "size", F.posexplode("parts").alias("at", "part"), F.size("parts").alias("shared"))
+        .select("id", "label", "outside", "size", "part.part", (F.col("size") - F.col("shared") + F.col("at")).alias("at"))
+        .where(f"at <= size - ceil({percent} * size / 100)"),
+        "rare-parts",
+    )
+    small = placed.where(f"at <= size - ceil(2 * {percent} * size / {100 + percent})").alias("s")
+    large = placed.alias("l")
+    common = "least(s.size - s.at, l.size - l.at)"
+    return (
+        small.join(large, F.expr(
+            "s.part = l.part AND s.label <> l.label AND (s.outside OR l.outside) AND (s.size, s.id) < (l.size, l.id)"
+            f" AND 100 * s.size >= {percent} * l.size AND {100 + percent} * {common} >= {percent} * (s.size + l.size)"
+        )).select(F.col("s.id").alias("u"), F.col("l.id").alias("v")).distinct()
+    )
+
+
 def near_duplicates(
     documents: DataFrame, shingle_words: int = 5, similarity_percent: int = 80, bands: int = 32, rows: int = 6
 ) -> DataFrame:
@@ -107,44 +147,51 @@ def near_duplicates(
     Words are split at ASCII white space and A-Z is lower-cased.  A text with fewer words than a shingle
     has its whole word sequence as its only shingle; a text without words, or a null one, has none and is
     linked with nothing.  With the default banding, a pair at exactly 80 percent shares a bucket with
-    probability 0.99994 and a closer one more surely still.  Candidates whose signatures agree far less than
-    chance allows are passed over; the others are confirmed on the full sets.
+    probability 0.99994 and a closer one more surely still.  Links are confirmed on the full sets.
 
     Documents with equal word sequences form one class, and only its smallest id takes part in the search.
-    Rows whose doc_id is null are left out.  Returns doc_id, n_shingles, component_id (the smallest id in
-    the group) and kept (true for that id alone).
+    In large groups of similar texts, most are joined through few pairs (see ``bucket_components``).  For those
+    left over, an exact search by rare shingles finds every link that could still join two groups.
+
+    Rows whose doc_id is null are left out; a repeated row is returned as often as it stands in the table.  Returns
+    doc_id, n_shingles, component_id (the smallest id in the group) and kept (true for that id alone).
     """
-    documents = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
-    sketches = saved(minhash_sketches(documents, shingle_words, bands, rows), "minhash")
+    documents = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     by_text = ["class_hi", "class_lo", "n_shingles"]
-    classes = sketches.where("n_shingles > 0").groupBy(*by_text).agg(F.min("doc_id").alias("rep"))
-    reps = sketches.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    buckets = reps.select(F.explode("bands").alias("key"), F.col("doc_id").alias("id"))
-    sizes = reps.select("doc_id", "n_shingles", "signature")
     share = similarity_percent / 100
     slack = 5 * (share * (1 - share) / (bands * rows)) ** 0.5
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        """Keep the pairs whose full sets overlap enough; sets of too different sizes cannot."""
-        u, v = (sizes.toDF(k, f"n_{k}", f"signature_{k}") for k in "uv")
-        pairs = saved(
-            pairs.join(u, "u").join(v, "v")
-            .where(f"100 * least(n_u, n_v) >= {similarity_percent} * greatest(n_u, n_v)")
-            .where(_agreement("signature_u", "signature_v") >= share - slack)
-            .select("u", "v", "n_u", "n_v"),
-            "pairs",
+    def groups() -> DataFrame:
+        sketches = saved(minhash_sketches(documents, shingle_words, bands, rows), "minhash")
+        classes = sketches.where("n_shingles > 0").groupBy(*by_text).agg(F.min("doc_id").alias("rep"))
+        reps = sketches.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        buckets = reps.select(F.explode("bands").alias("key"), F.col("doc_id").alias("id"))
+        sizes = reps.select("doc_id", "n_shingles", "signature")
+
+        def likeness(pairs: DataFrame) -> DataFrame:
+            u, v = (sizes.toDF(k, f"n_{k}", f"signature_{k}") for k in "uv")
+            return (
+                pairs.join(u, "u").join(v, "v")
+                .where(f"100 * least(n_u, n_v) >= {similarity_percent} * greatest(n_u, n_v)")
+                .select("u", "v", _agreement("signature_u", "signature_v").alias("score")).where(F.col("score") >= share - slack)
+            )
+
+        def sets_of(ids: DataFrame) -> DataFrame:
+            needed = documents.join(ids.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            return saved(shingle_sets(needed, shingle_words), "shingles")
+
+        def confirm(pairs: DataFrame) -> DataFrame:
+            return _confirmed(pairs, sets_of(pairs.select(F.explode(F.array("u", "v")).alias("doc_id"))), similarity_percent)
+
+        def rest(unsettled: DataFrame) -> DataFrame:
+            sets = sets_of(unsettled.select(F.col("id").alias("doc_id")))
+            return _confirmed(saved(rare_part_pairs(unsettled, sets, similarity_percent), "pairs"), sets, similarity_percent)
+
+        found = bucket_components(buckets, likeness, confirm, rest)
+        members = classes.join(found.withColumnRenamed("node", "rep"), "rep", "left")
+        members = members.select(*by_text, F.coalesce("component", "rep").alias("component"))
+        return sketches.join(members, by_text, "left").select(
+            "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
         )
-        needed = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-        sets = saved(shingle_sets(documents.join(needed, "doc_id", "left_semi"), shingle_words), "shingles")
-        both = pairs.join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("set_u")), "u").join(
-            sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("set_v")), "v"
-        )
-        common = both.select("u", "v", "n_u", "n_v", F.size(F.array_intersect("set_u", "set_v")).alias("n"))
-        return common.where(f"100 * n >= {similarity_percent} * (n_u + n_v - n)").select("u", "v")
-
-    groups = bucket_components(buckets, verify).select(F.col("node").alias("rep"), "component")
-    members = classes.join(groups, "rep", "left").select(*by_text, F.coalesce("component", "rep").alias("component"))
-    component = F.coalesce("component", "doc_id")
-    return sketches.join(members, by_text, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
-    )
+
+    return settled(groups, "near-duplicates").withColumn("kept", F.col("component_id") == F.col("doc_id"))

@@ -2,17 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.session import fresh_folder
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and return it as read back.
 
     Later steps then start from the stored rows: nothing is computed twice, and a lost executor costs
-    only the tasks it was running.
+    only the tasks it was running.  The shuffle files of the write are deleted as soon as it is done.
     """
-    path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def settled(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Save what ``build`` returns, then delete the tables that were saved on the way to it."""
+    passing: list[str] = []
+    outer = _passing.set(passing)
+    try:
+        df = build()
+    finally:
+        _passing.reset(outer)
+    result = saved(df, name)
+    for path in passing:
+        _delete(df.sparkSession, path)
+    return result
