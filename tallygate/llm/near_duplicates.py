@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tallygate.llm import tokens
-from tallygate.llm.components import bucket_components
+from tallygate.llm.components import bucket_components, shared_buckets
 from tallygate.llm.storage import saved, settled
 
 _SKETCH = "doc_id long, class_hi long, class_lo long, n_shingles long, bands array<long>, signature binary"
@@ -120,7 +120,7 @@ def rare_part_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     )
     counts = parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
     ordered = parts.join(counts, "part").groupBy("id", "label", "outside", "size").agg(
-        F.sort_array(F.collect_list(F.struct("n", "part"))).alias("parts")
+        F.sort_array(F.collect_set(F.struct("n", "part"))).alias("parts")
     )
     placed = saved(
         ordered.select("id", "label", "outside", "size", F.posexplode("parts").alias("at", "part"), F.size("parts").alias("shared"))
@@ -163,10 +163,12 @@ def near_duplicates(
 
     def groups() -> DataFrame:
         sketches = saved(minhash_sketches(documents, shingle_words, bands, rows), "minhash")
-        classes = sketches.where("n_shingles > 0").groupBy(*by_text).agg(F.min("doc_id").alias("rep"))
-        reps = sketches.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        buckets = reps.select(F.explode("bands").alias("key"), F.col("doc_id").alias("id"))
-        sizes = reps.select("doc_id", "n_shingles", "signature")
+        first = F.min(F.struct("doc_id", "signature", "bands")).alias("first")
+        reps = saved(sketches.where("n_shingles > 0").groupBy(*by_text).agg(first).select(*by_text, "first.*"), "texts")
+        members = shared_buckets(reps.select(F.explode("bands").alias("key"), F.col("doc_id").alias("id")))
+        needed = saved(members.select(F.col("id").alias("doc_id")).distinct(), "compared")
+        sets = saved(shingle_sets(documents.join(needed, "doc_id", "left_semi"), shingle_words), "shingles")
+        sizes = reps.join(needed, "doc_id", "left_semi").select("doc_id", "n_shingles", "signature")
 
         def likeness(pairs: DataFrame) -> DataFrame:
             u, v = (sizes.toDF(k, f"n_{k}", f"signature_{k}") for k in "uv")
@@ -176,21 +178,15 @@ def near_duplicates(
                 .select("u", "v", _agreement("signature_u", "signature_v").alias("score")).where(F.col("score") >= share - slack)
             )
 
-        def sets_of(ids: DataFrame) -> DataFrame:
-            needed = documents.join(ids.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            return saved(shingle_sets(needed, shingle_words), "shingles")
-
         def confirm(pairs: DataFrame) -> DataFrame:
-            return _confirmed(pairs, sets_of(pairs.select(F.explode(F.array("u", "v")).alias("doc_id"))), similarity_percent)
+            return _confirmed(pairs, sets, similarity_percent)
 
         def rest(unsettled: DataFrame) -> DataFrame:
-            sets = sets_of(unsettled.select(F.col("id").alias("doc_id")))
-            return _confirmed(saved(rare_part_pairs(unsettled, sets, similarity_percent), "pairs"), sets, similarity_percent)
+            return confirm(saved(rare_part_pairs(unsettled, sets, similarity_percent), "pairs"))
 
-        found = bucket_components(buckets, likeness, confirm, rest)
-        members = classes.join(found.withColumnRenamed("node", "rep"), "rep", "left")
-        members = members.select(*by_text, F.coalesce("component", "rep").alias("component"))
-        return sketches.join(members, by_text, "left").select(
+        found = bucket_components(members, likeness, confirm, rest).withColumnRenamed("node", "doc_id")
+        texts = reps.join(found, "doc_id", "left").select(*by_text, F.coalesce("component", "doc_id").alias("component"))
+        return sketches.join(texts, by_text, "left").select(
             "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
         )
 
