@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.llm import tokens
-from tallygate.llm.storage import saved
+from tallygate.llm.storage import saved, settled
 
 ORDER = 5
 HELD_KEYS = 1_500_000
@@ -85,11 +85,16 @@ class Model:
     always known to the shorter context too, so what remains of its counts is fixed for each longer context.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, pairs: tuple[np.ndarray, np.ndarray] | None = None) -> None:
+        """``keys`` and their ``counts`` may be only those whose last byte follows certain two others.
+
+        ``pairs`` then holds the strings of two bytes of the whole corpus, with their counts.
+        """
         self.symbols, self.contexts = [], []
         below = None
         for order in range(ORDER + 1):
-            symbol, n = _tally(keys & np.uint64((1 << 8 * (order + 1)) - 1), counts)
+            strings, times = pairs if pairs and order < 2 else (keys, counts)
+            symbol, n = _tally(strings & np.uint64((1 << 8 * (order + 1)) - 1), times)
             context, first = np.unique(symbol >> np.uint64(8), return_index=True)
             total = np.add.reduceat(n, first) if len(n) else n
             kinds = np.diff(np.r_[first, len(n)])
@@ -102,10 +107,6 @@ class Model:
             self.symbols.append((symbol, n))
             self.contexts.append((context, total, kinds, left, left_kinds))
             below = (context, total, kinds)
-        symbol, n = self.symbols[-1]
-        context, total = self.contexts[-1][:2]
-        at = np.searchsorted(context, symbol >> np.uint64(8))
-        self.direct = np.log10((n - 0.5) / total[at]).astype(np.float32) if len(n) else n
 
     @staticmethod
     def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,10 +117,7 @@ class Model:
 
     def log10(self, keys: np.ndarray) -> np.ndarray:
         """log10 of the probability of the last byte of each key after the others."""
-        at, known = self._find(self.symbols[-1][0], keys)
-        out = np.zeros(len(keys))
-        out[known] = self.direct[at[known]]
-        rest = np.flatnonzero(~known)
+        out, rest = np.zeros(len(keys)), np.arange(len(keys))
         # What the longer context leaves of this one's counts; below zero where there was no longer context.
         count, kinds = np.full(len(rest), -1.0), np.zeros(len(rest))
         for order in range(ORDER, -1, -1):
@@ -138,6 +136,44 @@ class Model:
         return out
 
 
+def _probabilities(strings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(key, score): log10 of the probability of the last byte of each ``wanted`` key, after all training ``strings``.
+
+    The two bytes before the last one say which strings a key's probability depends on, apart from the counts of pairs
+    and single bytes.  So each task builds the part of the trie that its keys need, and no task holds all of it.
+    """
+    short = strings.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    pairs = short.column("key").to_numpy().view(np.uint64), short.column("n").to_numpy()
+
+    def score(known: pa.Table, asked: pa.Table) -> pa.Table:
+        model = Model(known.column("key").to_numpy().view(np.uint64), known.column("n").to_numpy(), pairs)
+        keys = asked.column("key").to_numpy()
+        return pa.table({"key": keys, "score": model.log10(keys.view(np.uint64))})
+
+    context = F.shiftrightunsigned("key", 8).bitwiseAND(0xFFFF).alias("context")
+    known, asked = strings.select("key", "n", context), wanted.select("key", context)
+    return known.groupBy("context").cogroup(asked.groupBy("context")).applyInArrow(score, "key long, score double")
+
+
+def _most(rows: DataFrame, limit: int) -> DataFrame:
+    """The rows with the greatest ``n``, at most ``limit``: those from the lowest of some steps of n that still fits."""
+    step = F.floor(8 * F.log2("n"))
+    least, total = None, 0
+    for row in sorted(rows.groupBy(step.alias("step")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > limit:
+            break
+        least = row.step
+    return rows.where(step >= least) if least is not None else rows.limit(0)
+
+
+def _sorted_columns(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
+    found = rows.select("key", value).toArrow()
+    keys, values = found.column("key").to_numpy().view(np.uint64), found.column(value).to_numpy()
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
 def language_scores(
     documents: DataFrame, training: DataFrame, max_strings: int = 4_000_000, max_words: int = 1_000_000
 ) -> DataFrame:
@@ -147,56 +183,65 @@ def language_scores(
     log10((c + 1) / (N + V + 1)) over the tokens, with c the token's count, N all tokens and V the distinct ones
     in the training texts.  ``score`` is the log10 probability that PPM gives to the same tokens, as bytes.
 
-    Counts cover all training texts.  The trie that every task holds is bounded: it is built from the
-    ``max_strings`` most frequent byte strings.  Likewise the ``max_words`` most frequent words are looked up in
-    the tasks, and all others by a join.  A null text counts as empty; rows with a null doc_id are left out.
-    Returns doc_id, n_tokens, n_known (tokens with c > 0), train_tokens (N), base_score and score.
+    Counts and probabilities come from all training texts.  Tasks hold the probabilities of up to ``max_strings`` frequent
+    byte strings and the counts of up to ``max_words`` frequent words; all others are looked up by joins, so these
+    bounds change the speed and not the scores.
+
+    A null text counts as empty, and an empty table gives an empty one; rows with a null doc_id are left out.  Repeated rows
+    are scored each.  Returns doc_id, n_tokens, n_known (tokens with c > 0), train_tokens (N), base_score and score.
     """
+    return settled(lambda: _scored(documents, training, max_strings, max_words), "language-scores")
+
+
+def _scored(documents: DataFrame, training: DataFrame, max_strings: int, max_words: int) -> DataFrame:
     spark = documents.sparkSession
     counts = saved(corpus_counts(training), "language-counts")
     words = counts.where(F.col("kind") == WORD).select("key", "n")
+    strings = counts.where(F.col("kind") == GRAM).select("key", "n")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     whole = size.n + size.v + 1
+    common_words = spark.sparkContext.broadcast(_sorted_columns(_most(words, max_words), "n"))
+    common_strings = spark.sparkContext.broadcast(_sorted_columns(_probabilities(strings, _most(strings, max_strings)), "score"))
 
-    def most(rows: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        found = rows.orderBy(F.desc("n"), "key").limit(limit).toArrow()
-        keys, n = (found.column(c).to_numpy() for c in ("key", "n"))
-        order = np.argsort(keys.view(np.uint64))
-        return keys.view(np.uint64)[order], n[order]
+    def lists(keys: np.ndarray, missing: np.ndarray, first: np.ndarray) -> pa.Array:
+        """The missing keys of each text."""
+        ends = np.r_[0, np.cumsum(missing)][first].astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[missing].view(np.int64)))
 
-    common = spark.sparkContext.broadcast(most(words, max_words))
-    model = spark.sparkContext.broadcast(Model(*most(counts.where(F.col("kind") == GRAM).select("key", "n"), max_strings)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, n = common.value
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (known_words, n), (known_strings, log10) = common_words.value, common_strings.value
         for rows, data, offsets in tokens.slices(batches, "text"):
             data = tokens.LOWER[data]
             start, end, first = tokens.split_words(data, offsets)
             word = np.insert(tokens.spans(tokens.byte_values(data), start, end), first[1:], END)
             first = first + np.arange(len(first))
-            at, known = Model._find(table, word)
-            base = np.where(known, np.log10((n[at] + 1) / whole) if len(n) else 0, 0)
+            at, known = Model._find(known_words, word)
+            base = np.where(known, np.log10((n[at] + 1) / whole) if len(n) else 0, 0.0)
             keys, begin = _streams(data, offsets)
-            found, back = np.unique(keys, return_inverse=True)
-            rare = word[~known].view(np.int64)
-            per_text = np.add.reduceat(~known, first[:-1], dtype=np.int64)
-            rare = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(per_text)].astype(np.int32)), pa.array(rare))
+            distinct, back = np.unique(keys, return_inverse=True)
+            place, held = Model._find(known_strings, distinct)
+            score = np.where(held, log10[place] if len(log10) else 0, 0.0)[back]
             yield pa.RecordBatch.from_arrays([
-                rows.column(0), pa.array(np.diff(first)), rare, pa.array(np.add.reduceat(base, first[:-1])),
-                pa.array(np.add.reduceat(model.value.log10(found)[back], begin[:-1])),
-            ], ["doc_id", "n_tokens", "rare", "common_score", "score"])
+                rows.column(0), pa.array(np.diff(first)), lists(word, ~known, first), lists(keys, ~held[back], begin),
+                pa.array(np.add.reduceat(base, first[:-1])), pa.array(np.add.reduceat(score, begin[:-1])),
+            ], ["doc_id", "n_tokens", "rare_words", "rare_strings", "base_score", "score"])
 
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    scored = saved(
-        texts.mapInArrow(score, "doc_id long, n_tokens long, rare array<long>, common_score double, score double"), "scores"
+    found = texts.mapInArrow(
+        look_up, "doc_id long, n_tokens long, rare_words array<long>, rare_strings array<long>, base_score double, score double"
     )
-    rare = scored.select("doc_id", F.explode("rare").alias("key")).groupBy("doc_id", "key").agg(F.count("*").alias("times"))
-    rare = rare.join(words, "key", "left").groupBy("doc_id").agg(
-        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(whole))).alias("rare_score"),
+    found = saved(found.withColumn("row", F.monotonically_increasing_id()), "scores")
+
+    times = lambda column: found.select("row", F.explode(column).alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
+    rare_words = times("rare_words").join(words, "key", "left").groupBy("row").agg(
+        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(whole))).alias("more_base"),
         F.sum(F.when(F.col("n").isNull(), F.col("times")).otherwise(0)).alias("unknown"),
     )
-    return scored.join(rare, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
-        F.lit(size.n).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score",
+    rare_strings = saved(times("rare_strings"), "rare-strings")
+    scores = _probabilities(strings, rare_strings.select("key").distinct())
+    rare_strings = rare_strings.join(scores, "key").groupBy("row").agg(F.sum(F.col("times") * F.col("score")).alias("more_score"))
+    more = lambda column: F.coalesce(column, F.lit(0))
+    return found.drop("rare_words", "rare_strings").join(rare_words, "row", "left").join(rare_strings, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("n_tokens") - more("unknown")).alias("n_known"), F.lit(size.n).cast("long").alias("train_tokens"),
+        (F.col("base_score") + more("more_base")).alias("base_score"), (F.col("score") + more("more_score")).alias("score"),
     )
