@@ -13,9 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|([^<]+|<)", re.S)
+REST = re.compile(r"<!--.*|()()()(.+)", re.S)  # what follows the last tag
 HINTS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+# A class list such as "hidden lg:block" hides a part on small screens only.
+HIDDEN = re.compile(r"(?:^|\s)hidden(?![^\"'>]*:(?:block|flex|grid|inline|table))(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 # Elements without text of the page, elements that begin a new block, and those that hold other blocks.
 SKIPPED = {"script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button", "title", "head"}
@@ -28,6 +30,8 @@ ASIDE = set("nav footer aside form menu navbar navigation breadcrumb breadcrumbs
             "modal comment comments respond disqus replies share sharing social related recommended pagination pager masthead "
             "copyright toolbar search contentinfo complementary".split())
 CONTENT = {"article", "main"}
+# Class names that speak of a neighbour, not of the element itself.
+BESIDE = re.compile(r"\b(?:with|has|without|no)[-_][\w-]+", re.I)
 
 # Log-odds of content from text alone, before any page is seen: constant, length, share of link text, full sentence.
 PRIOR = np.array([-1.5, 2.0, -5.0, 1.0])
@@ -47,12 +51,20 @@ def blocks(html: str) -> list[tuple[str, np.ndarray, int, int]]:
         if words:
             linked = min(1.0, state["links"] / len(words))
             ends = words[-1] in ".!?…。"
-            out.append((words, np.array([1.0, math.log1p(len(words)) / 5, linked, float(ends)]), stack[-1][1], stack[-1][2]))
+            out.append((words, np.array([1.0, math.log1p(len(words)) / 5, linked, float(ends)]), max(-1, stack[-1][1]), stack[-1][2]))
         text.clear()
         state["links"] = 0
 
-    at = 0
-    while found := MARKUP.match(html, at):
+    ends: dict[str, int] = {}
+
+    def after(name: str, at: int) -> int:
+        """The position behind the element that was just opened, if it is closed at all."""
+        if name not in ends:
+            ends[name] = max((tag.start() for tag in re.finditer(rf"</{re.escape(name)}\b", html, re.I)), default=-1)
+        return _after(html, name, at) if at <= ends[name] or name in ("script", "style") else at
+
+    at, last = 0, html.rfind(">")
+    while found := MARKUP.match(html, at) if at <= last else REST.match(html, at):
         at = found.end()
         closing, name, attributes, plain = found.groups()
         if plain:
@@ -69,7 +81,7 @@ def blocks(html: str) -> list[tuple[str, np.ndarray, int, int]]:
             text.append(" ")
         if name in SKIPPED or (not closing and name not in VOID and attributes and HIDDEN.search(attributes)):
             if not closing and not attributes.endswith("/"):
-                at = _after(html, name, at)
+                at = after(name, at)
         elif name in BLOCKS:
             close()
             if closing:
@@ -95,12 +107,16 @@ def _after(html: str, name: str, at: int) -> int:
 
 
 def _part(name: str, attributes: str, outer: int) -> int:
+    """1 in an article, -2 in a part named as something else, -1 in a form, which may also wrap a whole page, else 0."""
     names = {name}
     for hint in HINTS.finditer(attributes or ""):
-        names.update(re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", hint[1] or hint[2] or hint[3] or "").lower()))
-    if outer < 0 or (names & ASIDE and name not in ("body", "html", *CONTENT)) or (name == "header" and outer == 0):
-        return -1
-    return 1 if names & CONTENT else outer
+        hint_text = BESIDE.sub(" ", hint[1] or hint[2] or hint[3] or "")
+        names.update(re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", hint_text).lower()))
+    if outer == -2 or (names & ASIDE - {"form"} and name not in ("body", "html", *CONTENT)) or (name == "header" and outer == 0):
+        return -2
+    if names & CONTENT:
+        return 1
+    return -1 if name == "form" or "form" in names and name not in ("body", "html") else outer
 
 
 def minimum_cut(gain: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
