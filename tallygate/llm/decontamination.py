@@ -16,21 +16,26 @@ def _tokens(text: Column) -> Column:
     return F.transform(words(F.lower(text)), lambda w: F.xxhash64(w))
 
 
-def _seeds(texts: DataFrame, key: str) -> DataFrame:
+def _seeds(texts: DataFrame, key: str, short: list[int], whole: bool = False) -> DataFrame:
     """(key, at, seed): for every word position ``at``, the hash of the marked words under each mask.
 
-    The hashes are made inside the row and spread afterwards, so no row carries the text along.
+    For each length in ``short`` there is one more mask that marks that many words; with ``whole`` set, it serves only
+    texts of exactly that length.  The hashes are made inside the row and spread afterwards, so no row carries the text along.
     """
 
+    masks = [*MASKS, *("1" * n for n in short)]
+
     def under(number: int, t: Column) -> Column:
-        marked = [i for i, bit in enumerate(MASKS[number]) if bit == "1"]
-        last = F.size(t) - len(MASKS[number])
+        marked = [i for i, bit in enumerate(masks[number]) if bit == "1"]
+        last = F.size(t) - len(masks[number])
+        if whole and number >= len(MASKS):
+            last = F.when(last == 0, 0).otherwise(-1)
         seed = lambda i: F.struct(
             i.alias("at"), F.xxhash64(F.lit(number), *[F.get(t, i + k) for k in marked]).alias("seed")
         )
         return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), seed)).otherwise(F.array())
 
-    all_seeds = lambda t: F.concat(*[under(number, t) for number in range(len(MASKS))])
+    all_seeds = lambda t: F.concat(*[under(number, t) for number in range(len(masks))])
     return texts.select(key, F.inline_outer(let(_tokens(F.col("text")), all_seeds)))
 
 
@@ -51,20 +56,23 @@ def benchmark_leaks(
     least ``match_percent`` percent are equal.
 
     The seeds of the benchmark are broadcast if they number at most ``BROADCAST_SEEDS``, and joined by
-    a shuffle otherwise.  Items of equal words are searched once, under their smallest id.  Items shorter
-    than the shortest mask (8 words), null texts and null ids are never found.
+    a shuffle otherwise.  Items shorter than the shortest mask (8 words) are found only where all their words stand in
+    a row.  Items and documents without words, null texts and null ids are never found.  Items with equal texts are
+    searched once and reported each; repeated rows of either table change nothing.
     Returns one row per (doc_id, item_id): n_equal, the most equal words in a window, and first_word, the
     place in the document (from 0) where the compared stretch starts.
     """
-    items = (
-        benchmark.where("item_id IS NOT NULL").select("item_id", "text")
-        .groupBy("text").agg(F.min("item_id").alias("item_id"))
-    )
-    seeds = _seeds(items, "item_id").withColumnRenamed("at", "item_at")
+    named = benchmark.where("item_id IS NOT NULL").select("item_id", "text")
+    items = named.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    alike = named.distinct().join(items.withColumnRenamed("item_id", "searched"), "text").select("searched", "item_id")
+    length = F.size(words(F.col("text")))
+    short = items.select(length.alias("n")).where(f"n BETWEEN 1 AND {min(map(len, MASKS)) - 1}").distinct()
+    lengths = sorted(r.n for r in short.collect())
+    seeds = _seeds(items, "item_id", lengths, whole=True).withColumnRenamed("at", "item_at")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
-    hits = _seeds(texts, "doc_id").join(seeds, "seed")
+    hits = _seeds(texts, "doc_id", lengths).join(seeds, "seed")
     # Hits at one distance between the two texts show the same overlap: keep the first and the last.
     overlaps = hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.min("at").alias("first"), F.max("at").alias("last")
@@ -85,6 +93,6 @@ def benchmark_leaks(
         let(same, lambda s: F.when(F.size(s) >= size, _best_window(s, size))).alias("n_equal"),
     )
     return (
-        scored.where(f"100 * n_equal >= {match_percent} * size").groupBy("doc_id", "item_id")
-        .agg(F.max("n_equal").alias("n_equal"), F.min("first_word").alias("first_word"))
+        scored.where(f"100 * n_equal >= {match_percent} * size").withColumnRenamed("item_id", "searched").join(alike, "searched")
+        .groupBy("doc_id", "item_id").agg(F.max("n_equal").alias("n_equal"), F.min("first_word").alias("first_word"))
     )
