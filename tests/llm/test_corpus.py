@@ -77,6 +77,21 @@ def test_quality_rules_reject_bad_and_bound_false_rejection(spark):
     assert unlabelled.where("kept").count() == 2400
 
 
+def labelled_texts(spark):
+    """Good texts, bad ones full of symbols, and three without a word; (documents, labels)."""
+    text = lambda i: " ".join(w + ("#" if i >= 2000 else "") for w in invented(i, 30))
+    rows = [(i, text(i), "en") for i in range(2400)] + [(2400, "", "en"), (2401, " \n\t", "en"), (2402, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    return docs, docs.select("doc_id", (F.col("doc_id") < 2000).cast("int").alias("quality"))
+
+
+def test_quality_stage_takes_texts_without_words(spark, tmp_path):
+    docs, labels = labelled_texts(spark)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).collect()}
+    assert kept == set(range(2000))
+
+
 def near_duplicate_groups(texts: dict[int, str]) -> dict[int, tuple[int, int, bool]]:
     """Number of two-word shingles, smallest id of the group, and whether it is the row's own, from all pairs."""
     sets = {}
