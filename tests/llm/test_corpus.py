@@ -92,6 +92,14 @@ def test_quality_stage_takes_texts_without_words(spark, tmp_path):
     assert kept == set(range(2000))
 
 
+def test_quality_rules_measure_texts_without_words(spark):
+    docs, labels = labelled_texts(spark)
+    got = quality_rules(docs, labels).where("doc_id >= 2400").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed, r.kept) for r in got] == [
+        (i, 0, 0, 0, 0, 0, True, False) for i in (2400, 2401, 2402)
+    ]
+
+
 def near_duplicate_groups(texts: dict[int, str]) -> dict[int, tuple[int, int, bool]]:
     """Number of two-word shingles, smallest id of the group, and whether it is the row's own, from all pairs."""
     sets = {}
