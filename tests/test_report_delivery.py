@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygate.plans import jobs
-from tallygate.sources.account_folders import FORMATS, account_name, folder_name, read_account_folders
+from tallygate.sources.account_folders import FORMATS, account_name, folder_name, read_account_folders, write_account_folders
 
 SCHEMA = (
     "realm string, username string, period_start date, event_type string, n_events bigint, total_value double, "
@@ -56,3 +56,17 @@ def test_a_rerun_leaves_no_stale_folder(spark, tmp_path):
     assert {len(folders(f"{out}/{kind}")) for kind in FORMATS} == {1}
     assert jobs.deliver_reports(report(spark, []), out).collect() == []
     assert {len(folders(f"{out}/{kind}")) for kind in FORMATS} == {0}
+
+
+def test_listing_a_delivery_takes_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    df = report(spark, [f"account{i}" for i in range(max(40, 5 * cores))])
+    write_account_folders(df, str(tmp_path), "parquet")
+    spark.sparkContext.setJobGroup("listing", "read a delivery")
+    try:
+        read_account_folders(spark, str(tmp_path), "parquet", df.schema)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    tasks = [status.getStageInfo(stage).numTasks for job in status.getJobIdsForGroup("listing") for stage in status.getJobInfo(job).stageIds]
+    assert tasks and max(tasks) <= 4 * cores
