@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallygate.llm import lines, main_text, ppm, pseudonyms, suffixes
+from tallygate.llm import lines, main_text, ppm, pseudonyms, repeats, suffixes
 from tallygate.llm.components import connected_components
 from tallygate.llm.decontamination import benchmark_leaks
 from tallygate.llm.mixing import mixing_rates
@@ -163,6 +163,17 @@ def test_shared_strings(documents, texts):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == want
 
 
+def test_shared_strings_in_small_parts_and_shares(monkeypatch, spark, documents, texts):
+    """More text makes more parts, and many equal suffixes are sorted in shares; neither changes what is removed."""
+    want = {r.doc_id: r.kept_sha256 for r in suffixes.remove_shared_strings(documents).collect()}
+    monkeypatch.setattr(repeats, "PART_BYTES", 4000)
+    monkeypatch.setattr(suffixes, "SORTED_SUFFIXES", 20)
+    monkeypatch.setattr(suffixes, "BLOCK_RUNS", 3)
+    size = sum(len(t.encode()) for t in texts.values())
+    assert repeats.parts(documents) == -(-size // 4000) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {r.doc_id: r.kept_sha256 for r in suffixes.remove_shared_strings(documents).collect()} == want
+
+
 def test_radix_groups_are_the_equal_rows():
     digits = np.random.default_rng(0).integers(0, 3, (200, 4), dtype=np.uint64)
     rows, group = suffixes.equal_suffixes(digits)
