@@ -61,6 +61,16 @@ def test_anomaly_features_keep_accounts_without_realm(spark):
         (None, "ann", 1, 1), ("r", "bob", 1, 1)}
 
 
+@pytest.mark.parametrize("model", [models.usage_anomaly_model, models.user_usage_segments])
+def test_models_read_the_events_once(spark, model):
+    day, read = dt.datetime(2024, 1, 5, 8), spark.sparkContext.accumulator(0)
+    feed = events(spark, [(i, day, day, "r", f"account{i % 20}", "login" if i % 3 else "export_csv", float(i)) for i in range(60)])
+    kept = usage.kept_events(feed)
+    seen = F.udf(lambda kind: read.add(1) or kind)
+    assert model(kept.withColumn("event_type", seen("event_type"))).count() == 20
+    assert read.value == 60
+
+
 def test_incremental_report_in_another_time_zone_and_for_late_entitlement(spark, tmp_path, monkeypatch):
     monkeypatch.setenv("TZ", "Europe/Berlin")
     time.tzset()
