@@ -281,17 +281,28 @@ def test_lines_with_changed_long_words(spark):
     assert sum(alike) > 70 and [got[2 * i + 1] == "" for i in range(len(pairs))] == alike
 
 
-def test_lines_that_share_only_a_common_phrase(monkeypatch, spark):
+def lines_with_a_common_phrase() -> list[tuple[int, str]]:
     """Pairs made up with a changed letter in every word but those of a phrase that all lines have."""
-    monkeypatch.setattr(lines, "PART_ROWS", 7)
     rows = []
     for n in range(40):
         own = ["".join(invented(1000 + 10 * n + i, 9))[:14] for i in range(7)]
         rows += [(2 * n + k, " ".join(["according", "general", "conditions"] + x)) for k, x in enumerate((own, ["Z" + w[1:] for w in own]))]
+    return rows
+
+
+def test_lines_that_share_only_a_common_phrase(monkeypatch, spark):
+    monkeypatch.setattr(lines, "PART_ROWS", 7)
+    rows = lines_with_a_common_phrase()
     got = {r.doc_id: r.text for r in lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {i: "" if i % 2 else text for i, text in rows}
 
 
+def test_line_stage_drops_documents_that_share_only_a_common_phrase(spark):
+    docs = spark.createDataFrame(lines_with_a_common_phrase(), "doc_id long, text string")
+    got = {r.doc_id for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert got == set(range(0, 80, 2))
+
+
 def test_benchmark_leaks(spark):
     item, other = invented(7, 40), invented(8, 200)
     swapped = [w if i % 9 else "other" for i, w in enumerate(item)]
