@@ -297,6 +297,16 @@ def test_lines_that_share_only_a_common_phrase(monkeypatch, spark):
     assert got == {i: "" if i % 2 else text for i, text in rows}
 
 
+def test_long_lines_that_share_only_one_phrase(spark):
+    """Pairs made up with a changed letter in every word but those of one phrase among many."""
+    rows = []
+    for n in range(30):
+        own = ["".join(invented(3000 + 30 * n + i, 9))[:14] for i in range(27)]
+        rows += [(2 * n, " ".join(own)), (2 * n + 1, " ".join(w if 12 <= i < 15 else "Z" + w[1:] for i, w in enumerate(own)))]
+    got = {r.doc_id: r.text for r in lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: "" if i % 2 else text for i, text in rows}
+
+
 def test_line_stage_drops_documents_that_share_only_a_common_phrase(spark):
     docs = spark.createDataFrame(lines_with_a_common_phrase(), "doc_id long, text string")
     got = {r.doc_id for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
