@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import re
 import time
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallygate.llm import lines, main_text, ppm, pseudonyms, repeats, suffixes
+from tallygate.llm import lines, main_text, ppm, pseudonyms, repeats, storage, suffixes
 from tallygate.llm.components import connected_components
 from tallygate.llm.decontamination import benchmark_leaks
 from tallygate.llm.mixing import mixing_rates
@@ -307,6 +309,39 @@ def test_long_lines_that_share_only_one_phrase(spark):
     assert got == {i: "" if i % 2 else text for i, text in rows}
 
 
+def test_unlike_lines_leave_little_on_disk(monkeypatch, spark):
+    """The word runs of all lines take about as much room as the texts, so they must be gone before lines are compared."""
+    rows, files, left = [(n, " ".join(invented(9000 + n, 60))) for n in range(1500)], [], {}
+    save = storage.saved
+
+    def watched(df, name):
+        left[name] = sum(os.path.getsize(f) for f in files if os.path.exists(f))
+        made = save(df, name)
+        files.extend(unquote(urlparse(f).path) for f in made.inputFiles())
+        return made
+
+    monkeypatch.setattr(storage, "saved", watched)
+    monkeypatch.setattr(lines, "saved", watched)
+    assert lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert files and left["compared-lines"] < sum(len(text) for _, text in rows) / 4
+
+
+def test_likeness_of_lines_is_their_edit_distance(spark):
+    """Pairs made up with letters changed, added and left out, about as many as are allowed."""
+    draw, pairs = random.Random(8), []
+    for n in range(80):
+        a = " ".join(invented(7000 + n, 12))
+        b = list(a)
+        for _ in range(draw.randint(len(a) // 15, len(a) // 7)):
+            at = draw.randrange(len(b))
+            b[at : at + 1] = draw.choice([["z"], [], ["z", b[at]]])
+        pairs.append((a, " ".join("".join(b).split())))
+    near = lines._within(F.col("a"), F.col("b"), 10)
+    got = [r.near for r in spark.createDataFrame(pairs, "a string, b string").select(near.alias("near")).collect()]
+    want = [edit_distance(a, b) <= max(len(a), len(b)) // 10 for a, b in pairs]
+    assert got == want and 10 < sum(want) < 70
+
+
 def test_line_stage_drops_documents_that_share_only_a_common_phrase(spark):
     docs = spark.createDataFrame(lines_with_a_common_phrase(), "doc_id long, text string")
     got = {r.doc_id for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
